@@ -8,14 +8,13 @@ dropped before windowing; copies and corrections count as extra bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossbar.config import scratch_dir
 from crossbar.functions import scalar
 from crossbar.functions.exact import exceeds, ieee_greater, is_finite, mean_of, to_units
 from crossbar.operators import calendar, intervals, moving, udfs
-from crossbar.operators.sweep import Span, change_points, expand_points
 from crossbar.sources import sinks
 from crossbar.sources.csv_files import read_bar_csv, write_bar_csv
 from crossbar.sources.tables import DAILY_COLUMNS, daily_ohlc
@@ -170,11 +169,16 @@ def row_signals(bars: DataFrame) -> DataFrame:
     return moving.row_crossover(bars, KEYS, ["date", "row_id"], "close", SHORT_DAYS, LONG_DAYS)
 
 
+def daily_row_crossover(spark: SparkSession, root: str) -> DataFrame:
+    """Per name, the 20/50-bar crossover over daily bars ordered by (date, row_id)."""
+    return row_signals(_bars(spark, root)).select("row_id", "name", "date", "ma_short", "ma_long", "buy")
+
+
 def daily_signals_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute the per-name 20/50-bar crossover over daily bars and write it as
     a Parquet signal table; the table is returned as read back."""
     out = out or scratch_dir(spark, "daily_signals")
-    signals = row_signals(_bars(spark, root)).select("row_id", "name", "date", "ma_short", "ma_long", "buy")
+    signals = daily_row_crossover(spark, root)
     signals.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -208,8 +212,6 @@ def calendar_changes(bars: DataFrame, delivery: str = "batch") -> DataFrame:
             F.sum(F.when(in_short, F.col("n")).otherwise(0)).alias("short_n"),
         )
     )
-    from pyspark.sql import Window
-
     upto = Window.partitionBy(*KEYS, "end_day").orderBy(delivery).rowsBetween(Window.unboundedPreceding, 0)
     cum = per_delivery.select(
         *KEYS, "end_day", delivery, *[F.sum(c).over(upto).alias(c) for c in ("long_units", "long_n", "short_units", "short_n")]
