@@ -7,8 +7,9 @@ in one task. Instead:
 
 1. ``dense_index`` sorts all rows globally by ``keys + order``. Spark range
    partitions the sort from a sample, so a hot symbol is spread over many
-   partitions. Each row then gets its dense position ``_g`` in that order from
-   its partition's offset and its place inside the partition.
+   partitions. The sorted rows are checkpointed once, and each row gets its
+   dense position ``_g`` in that order from its partition's offset and its
+   place inside the partition.
 2. ``rolling_sums`` cuts the positions into buckets of ``B`` rows and copies the
    last ``max(size) - 1`` rows of each bucket into the next one, so every row
    sees all of its predecessors inside its own bucket. The window then runs per
@@ -43,9 +44,11 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "_g") -> t
     """Add ``index_col``, the 0-based position of each row in the total order
     ``order`` (NULLs first), and return it with the row count.
 
-    The sorted rows are checkpointed to the session's checkpoint folder before
-    partitions are counted, so positions stay fixed even if an executor is lost
-    and a partition is recomputed.
+    The sorted rows, tagged with their partition and place, are checkpointed
+    (written once, in the same job that computes them) to the session's
+    checkpoint folder before partitions are counted. That cuts the lineage:
+    positions stay fixed even if an executor is lost and a later stage is
+    recomputed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

@@ -233,20 +233,22 @@ def snapshot_avg(spark: SparkSession, root: str) -> DataFrame:
     return intervals.snapshot_avg(_bars(spark, root), [], LONG).select("valid_from", "valid_to", "n", "mean_close")
 
 
-def _snapshot_join(spark: SparkSession, root: str) -> DataFrame:
+def _snapshot_join(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The 50- and 20-tick snapshot sums joined on overlap, and the bin width used."""
     bars = _bars(spark, root)
+    width = intervals.step_bin_width(bars, "tick", LONG)
     long_ = intervals.snapshot_sums(bars, [], LONG).select(
         "valid_from", "valid_to", F.col("units").alias("long_units"), F.col("n").alias("long_n")
     )
     short = intervals.snapshot_sums(bars, [], SHORT).select(
         "valid_from", "valid_to", F.col("units").alias("short_units"), F.col("n").alias("short_n")
     )
-    return intervals.interval_join(long_, short)
+    return intervals.interval_join(long_, short, bin_width=width), width
 
 
 def interval_join(spark: SparkSession, root: str) -> DataFrame:
     """The 50-tick and 20-tick snapshot means joined where their intervals overlap."""
-    j = _snapshot_join(spark, root)
+    j, _ = _snapshot_join(spark, root)
     return j.select(
         "valid_from",
         "valid_to",
@@ -258,9 +260,9 @@ def interval_join(spark: SparkSession, root: str) -> DataFrame:
 def interval_self_join(spark: SparkSession, root: str) -> DataFrame:
     """The joined snapshot intervals with the buy flag attached by joining the
     stream with its own projection."""
-    j = _snapshot_join(spark, root)
+    j, width = _snapshot_join(spark, root)
     flagged = intervals.interval_self_join(
-        j, {"buy": exceeds("short_units", "short_n", "long_units", "long_n")}
+        j, {"buy": exceeds("short_units", "short_n", "long_units", "long_n")}, bin_width=width
     )
     return flagged.select(
         "valid_from",

@@ -99,20 +99,30 @@ def split_quarantine(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scanned.where(usable), scanned.where(~usable)
 
 
+def file_lines(files: DataFrame, text: str = "text") -> DataFrame:
+    """Split whole file texts (``file_name, text``) into ``file_name, line_no,
+    line``; a final line break does not start another line and an empty file
+    has no lines."""
+    body = F.regexp_replace(F.col(text), r"\n$", "")
+    return files.where(F.length(text) > 0).select(
+        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
+    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def whole_files(raw: DataFrame) -> DataFrame:
+    """``file_name, text`` from rows of Spark's ``binaryFile`` source."""
+    return raw.select(
+        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
+        F.decode(F.col("content"), "UTF-8").alias("text"),
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as ``file_name, line_no, line`` rows.
 
     Each file is read whole by one task (a bar file is one delivery) and split
-    into lines; a final line break does not start another line."""
-    raw = spark.read.option("wholetext", "true").text(path)
-    files = raw.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"),
-        F.regexp_replace(F.col("value"), r"\n$", "").alias("_text"),
-        (F.col("value") == "").alias("_empty"),
-    )
-    return files.where(~F.col("_empty")).select(
-        "file_name", F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    into numbered lines."""
+    return file_lines(whole_files(spark.read.format("binaryFile").load(path)))
 
 
 def write_bar_csv(df: DataFrame, path: str, *, date: str = "date") -> None:

@@ -43,6 +43,18 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def start_every(spark: SparkSession, writer: DataStreamWriter, interval: str, *, partitions: int | None = None):
+    """Start ``writer`` as a long-running query triggered every ``interval``
+    (for example ``"10 seconds"``) and return the running query."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.trigger(processingTime=interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a per-trigger function for ``foreachBatch``. The function must run
     the batch (write it, or compute from it): a stateful query commits its state

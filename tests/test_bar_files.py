@@ -32,7 +32,7 @@ def test_parse_rules(spark):
     assert parsed[3]["open"] == 1.5 and parsed[3]["close"] == 12.25 and parsed[3]["volume"] is None
     assert parsed[3]["name"] == "abc " and parsed[3]["n_fields"] == 10
     assert parsed[4]["close"] is None
-    assert parsed[5]["close"] == 2.0 and parsed[5]["name"] == "100"
+    assert parsed[5]["high"] == 234.5 and parsed[5]["close"] == 1.0 and parsed[5]["volume"] is None and parsed[5]["name"] == "100"
     assert parsed[6]["close"] is None and parsed[6]["name"] is None and parsed[6]["n_fields"] == 2
     assert parsed[7]["n_fields"] == 1
     assert parsed[9]["close"] is None and parsed[9]["name"] is None
@@ -80,3 +80,20 @@ def test_synthetic_bars(spark):
     stats = a.agg(F.avg("close"), F.corr("open", "close"), F.count(F.when(F.col("high") < F.col("low"), 1))).first()
     assert abs(stats[0] - 17.5) < 0.3 and abs(stats[1]) < 0.05 and stats[2] > 0
     assert a.where(F.col("volume") != 100000).count() == 0
+
+
+def test_read_lines_from_files(spark, tmp_path):
+    # Made-up bar files: one with Windows line ends, one empty, one without a final line break.
+    (tmp_path / "a.csv").write_bytes(b"Date,Open,High,Low,Close,Volume,Name\r\n1,2,3,1,2.5,10,A\r\n")
+    (tmp_path / "b.csv").write_bytes(b"")
+    (tmp_path / "c.csv").write_bytes(b"Date,Open\n\n5,1,1,1,1.25,7,C")
+    lines = sorted(tuple(r) for r in csv_files.read_lines(spark, str(tmp_path)).collect())
+    assert lines == [
+        ("a.csv", 1, "Date,Open,High,Low,Close,Volume,Name\r"),
+        ("a.csv", 2, "1,2,3,1,2.5,10,A\r"),
+        ("c.csv", 1, "Date,Open"),
+        ("c.csv", 2, ""),
+        ("c.csv", 3, "5,1,1,1,1.25,7,C"),
+    ]
+    bars = sorted((r["file_name"], r["close"]) for r in csv_files.scan_bar_lines(csv_files.read_lines(spark, str(tmp_path))).collect())
+    assert bars == [("a.csv", 2.5), ("c.csv", 1.25)]

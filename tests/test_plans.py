@@ -28,6 +28,13 @@ def test_interval_join_is_an_equi_join(spark, small):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_snapshot_sweep_has_no_single_partition_window(spark, small):
+def test_snapshot_sweep_windows_rows_per_time_bucket(spark, small):
+    """Rows are windowed per time bucket; only the per-bucket totals (one row
+    per bucket of 16,384 ticks) are gathered to carry running sums across."""
     plan = plan_of(tick_signals.crossover_snapshot(spark, small))
-    assert "SinglePartition" not in plan and "Python" not in plan
+    assert "Python" not in plan
+    assert "hashpartitioning(_bk" in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "_tot_" in lines[i + 1]

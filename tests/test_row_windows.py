@@ -104,7 +104,8 @@ def test_skip_and_tumble(spark):
     rows = [(i, "A" if i % 2 else None, i, float(i)) for i in range(9)]
     df = spark.createDataFrame(rows, SCHEMA)
     skipped = sorted(r["bar_id"] for r in moving.skip_rows(df, ["name"], ["tick", "bar_id"], 2).collect())
-    assert skipped == [5, 6, 7, 8]
+    # A holds bar_ids 1, 3, 5, 7 and the NULL name 0, 2, 4, 6, 8.
+    assert skipped == [4, 5, 6, 7, 8]
     runs = moving.tumble_rows(df, ["name"], ["tick", "bar_id"], 2, ["bar_id"]).collect()
     assert sorted((r["name"], r["run"], r["bar_id_1"], r["bar_id_2"]) for r in runs if r["name"]) == [("A", 1, 1, 3), ("A", 2, 5, 7)]
     assert sorted((r["run"], r["bar_id_1"], r["bar_id_2"]) for r in runs if r["name"] is None) == [(1, 0, 2), (2, 4, 6)]

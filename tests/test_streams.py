@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from crossbar.operators import calendar, disorder, moving
 from crossbar.streaming import replay, runner, signals
