@@ -15,6 +15,7 @@ from crossbar.config import scratch_dir
 from crossbar.functions import scalar
 from crossbar.functions.exact import exceeds, ieee_greater, is_finite, mean_of, to_units
 from crossbar.operators import calendar, intervals, moving, udfs
+from crossbar.operators.keyed import join_on_keys
 from crossbar.sources import sinks
 from crossbar.sources.csv_files import read_bar_csv, write_bar_csv
 from crossbar.sources.tables import DAILY_COLUMNS, daily_ohlc
@@ -226,6 +227,27 @@ def calendar_changes(bars: DataFrame, delivery: str = "batch") -> DataFrame:
     )
 
 
+def delivery_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The calendar crossover rows one new delivery creates or changes.
+
+    ``history`` holds every bar delivered so far, the new delivery included. A
+    bar on day ``d`` changes the windows ending on days ``d + 1 .. d + 50``; only
+    those windows, of the delivery's names, are recomputed, over ``history``."""
+    finite = delivery.where(is_finite("close") & F.col("date").isNotNull())
+    touched = finite.select(
+        "name", F.explode(F.sequence(scalar.epoch_day("date") + 1, scalar.epoch_day("date") + LONG_DAYS)).alias("end_day")
+    ).distinct().select("name", scalar.day_to_date("end_day").alias("result_date"))
+    names = finite.select("name").distinct()
+    recomputed = calendar_signals(join_on_keys(history, names, ["name"], how="left_semi"))
+    return join_on_keys(recomputed, touched, ["name"], ["result_date"], how="left_semi")
+
+
+def apply_delivery(table: sinks.UpsertTable, history: DataFrame, delivery: DataFrame, version: int) -> None:
+    """Upsert the rows a delivery changes into the signal table as ``version``;
+    applying the same delivery again leaves the table unchanged."""
+    table.merge(delivery_changes(history, delivery), version)
+
+
 def calendar_signal_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep a daily signal table current by upserting, delivery by delivery, the
     calendar crossover rows each delivery changes; return the final table."""

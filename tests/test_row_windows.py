@@ -135,3 +135,17 @@ def test_count_windows_step(spark):
         lambda arr: F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / F.size(arr),
     ).collect()
     assert sorted((r["bar_id"], r["value"]) for r in out) == [(49, 24.5), (59, 34.5), (69, 44.5)]
+
+
+def test_hot_symbol_is_split_across_buckets(spark):
+    """A symbol holding most rows is windowed in many buckets, not one task."""
+    from crossbar.operators import rows as row_ops
+
+    data = [(i, "HOT" if i % 3 else f"S{i % 7}", i, 1.0) for i in range(3000)]
+    df = spark.createDataFrame(data, SCHEMA)
+    indexed, total = row_ops.dense_index(df, ["name", "tick", "bar_id"])
+    spread = row_ops.with_halo(indexed, 49, 250)
+    hot_buckets = spread.where((F.col("name") == "HOT") & (F.col("_copy") == 0)).select("_b").distinct().count()
+    assert total == 3000 and hot_buckets >= 7
+    biggest = spread.groupBy("_b").count().agg(F.max("count")).first()[0]
+    assert biggest <= 250 + 49
