@@ -15,7 +15,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossbar.config import hadoop_path
@@ -109,6 +109,11 @@ def stage_deliveries(df: DataFrame, folder: str, delivery: str = "batch", empty:
     return Staged(spark, staging, watched, [entries[v] for v in values], values)
 
 
+def delivery_rank() -> Column:
+    """The rank of the delivery a streamed row came from, read from its file name."""
+    return F.regexp_extract(F.input_file_name(), r"delivery-([0-9]+)\.parquet$", 1).cast("long")
+
+
 def delivery_stream(spark: SparkSession, watched: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A stream over the watched folder taking ``files_per_trigger`` files per
     trigger, oldest first, with the declared schema."""
