@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crossbar.config import checkpoint_root
+
 # Rows per state partition a micro-batch should hold at most.
 ROWS_PER_STATE_PARTITION = 1_000_000
 
@@ -26,18 +28,57 @@ def state_partitions(spark: SparkSession, rows_per_trigger: float) -> int:
     return max(1, min(cap, math.ceil(rows_per_trigger / ROWS_PER_STATE_PARTITION)))
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions: int | None = None) -> None:
-    """Start ``writer`` with an available-now trigger and wait for it to stop.
+_MANAGER_KEY = "spark.sql.streaming.checkpointFileManagerClass"
+# Checkpoint file manager built on the FileSystem API, by package across Spark versions.
+_FILESYSTEM_MANAGERS = [
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+    "org.apache.spark.sql.execution.streaming.FileSystemBasedCheckpointFileManager",
+]
 
-    ``partitions`` sets the shuffle (and state) partitions for the query's
-    first start; the session's setting is restored afterwards."""
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+
+def _query_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Session settings to apply while a query starts.
+
+    On a local checkpoint folder, progress logs go through the FileSystem API:
+    without native Hadoop libraries the default FileContext path sets file
+    permissions by spawning a process for every log file. Shared file systems
+    keep Spark's default. A manager the user configured is left alone."""
+    settings = {}
     if partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    if spark.conf.get(_MANAGER_KEY, None) is None and checkpoint_root(spark).startswith("file:"):
+        jvm = spark.sparkContext._jvm
+        for name in _FILESYSTEM_MANAGERS:
+            try:
+                jvm.java.lang.Class.forName(name)
+            except Exception:
+                continue
+            settings[_MANAGER_KEY] = name
+            break
+    return settings
+
+
+def _start(spark: SparkSession, start, partitions: int | None):
+    settings = _query_settings(spark, partitions)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        query = writer.trigger(availableNow=True).start()
+        return start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions: int | None = None) -> None:
+    """Start ``writer`` with an available-now trigger and wait for it to stop.
+
+    ``partitions`` sets the shuffle (and state) partitions for the query's
+    first start; the session's settings are restored afterwards."""
+    query = _start(spark, lambda: writer.trigger(availableNow=True).start(), partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -46,13 +87,7 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions:
 def start_every(spark: SparkSession, writer: DataStreamWriter, interval: str, *, partitions: int | None = None):
     """Start ``writer`` as a long-running query triggered every ``interval``
     (for example ``"10 seconds"``) and return the running query."""
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return writer.trigger(processingTime=interval).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return _start(spark, lambda: writer.trigger(processingTime=interval).start(), partitions)
 
 
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
