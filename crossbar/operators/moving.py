@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossbar.functions.exact import exceeds, is_finite, mean_of, to_units
-from crossbar.operators.rows import dense_index, rolling_sums, series_positions
+from crossbar.operators.rows import bucket_rows_for, dense_index, rolling_sums, series_positions, with_halo
 
 
 def finite_rows(df: DataFrame, value: str = "close") -> DataFrame:
@@ -200,10 +200,6 @@ def count_windows(
 
     ``fn`` receives an array column; it may be a built-in expression or an
     Arrow-backed UDF. Rows with a non-finite value are dropped first."""
-    from pyspark.sql import Window
-
-    from crossbar.operators.rows import bucket_rows_for, with_halo
-
     base = finite_rows(df, value)
     indexed, total = dense_index(base, list(keys) + list(order))
     pos = series_positions(indexed, keys)

@@ -80,11 +80,12 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "_g") -> t
 
 def bucket_rows_for(spark, total: int, halo: int, bucket_rows: int | None = None) -> int:
     """Rows per bucket: enough buckets to use every shuffle partition a few times
-    over, never fewer rows than the halo, never more than ``MAX_BUCKET_ROWS``."""
+    over, at least eight halos (so copied rows add at most an eighth), never
+    more than ``MAX_BUCKET_ROWS``."""
     if bucket_rows:
         return max(bucket_rows, halo + 1)
     target = max(1, math.ceil(total / (4 * shuffle_partitions(spark))))
-    return max(halo + 1, min(MAX_BUCKET_ROWS, target))
+    return max(halo + 1, 8 * halo, min(MAX_BUCKET_ROWS, target))
 
 
 def with_halo(indexed: DataFrame, halo: int, bucket_rows: int, index_col: str = "_g") -> DataFrame:
