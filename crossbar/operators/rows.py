@@ -34,6 +34,8 @@ from crossbar.config import checkpoint_root, shuffle_partitions
 _PARTITION_SHIFT = 33
 # Upper bound on rows per bucket, so a window partition always fits a task.
 MAX_BUCKET_ROWS = 4_000_000
+# Largest partition-offset table (12 bytes a row) sent to every executor.
+MAX_BROADCAST_PARTITIONS = 100_000
 
 
 def _sort_cols(cols: Sequence[str]) -> list[Column]:
@@ -71,8 +73,10 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "_g") -> t
     if not offsets:
         offsets = [(0, 0)]
     off = spark.createDataFrame(offsets, "_part int, _off long")
+    # One row per partition; broadcast only while that is small, else a plain join.
+    off = F.broadcast(off) if len(offsets) <= MAX_BROADCAST_PARTITIONS else off
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
-    out = tagged.join(F.broadcast(off), "_part").select(
+    out = tagged.join(off, "_part").select(
         *cols, (F.col("_off") + local).alias(index_col)
     )
     return out, total
