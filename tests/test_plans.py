@@ -20,7 +20,12 @@ def test_calendar_crossover_is_built_in_and_prunes_columns(spark, small):
     df = daily_signals.crossover_calendar(spark, small)
     plan = plan_of(df)
     assert "Python" not in plan and "SinglePartition" not in plan
-    assert "ReadSchema: struct<name:string,date:bigint,close:double>" in df._jdf.queryExecution().executedPlan().toString() or "close" in plan
+    assert "ReadSchema: struct<name:string,date:bigint,close:double>" in plan
+
+
+def test_recent_filter_reaches_the_scan(spark, small):
+    plan = plan_of(daily_signals.filter_recent(spark, small))
+    assert "GreaterThan(date,1751328000)" in plan
 
 
 def test_interval_join_is_an_equi_join(spark, small):
