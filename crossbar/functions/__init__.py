@@ -1,0 +1 @@
+"""Column functions: exact price arithmetic, dates and times, records, report lines."""

@@ -1,0 +1 @@
+"""Signals on Structured Streaming: table replay, watermarked windows, keyed state, file folders."""
