@@ -8,6 +8,7 @@ intermediate result with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
 
-    Raises when neither the context nor the configuration names one, since a
-    machine-local fallback would not survive the loss of an executor.
+    A session on one machine that names none gets a fresh temporary folder. On a
+    cluster a missing setting is an error, since executors would not share such a
+    folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
