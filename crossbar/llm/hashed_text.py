@@ -20,6 +20,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_NOT_WORD = _SPACE.copy()
+_NOT_WORD[:128] = [not chr(i).isalnum() for i in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,11 +100,17 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def words(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """Find and hash the words of every row: runs of bytes other than ASCII white space."""
+def words(
+    column: pa.Array, lower: bool = False, marks_split: bool = False, limit: int = SLICE_BYTES
+) -> Iterator[Words]:
+    """Find and hash the words of every row: runs of bytes other than ASCII white space.
+
+    ``lower`` ignores the case of A-Z; with ``marks_split`` ASCII punctuation separates words too.
+    """
     values = _LOWER_VALUES if lower else _BYTE_VALUES
+    between = _NOT_WORD if marks_split else _SPACE
     for first, last, data, bounds in text_slices(column, limit):
-        inside = ~_SPACE[data]
+        inside = ~between[data]
         opening, closing = inside.copy(), inside.copy()
         opening[1:] &= ~inside[:-1]
         closing[:-1] &= ~inside[1:]
