@@ -24,6 +24,7 @@ from crossbar.llm.hashed_text import mix, ngrams, words
 _HASH_BITS = 48
 _LOW = np.uint64((1 << _HASH_BITS) - 1)
 _BLOCK = 1 << 16
+_KEY_SLOTS, _BITMAP_BITS = 1 << 24, 1 << 15
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -173,6 +174,29 @@ def _by_token(rows: DataFrame) -> DataFrame:
     )
 
 
+def _slots_of(keys: DataFrame, column: str) -> np.ndarray:
+    """One bit for each of a fixed number of slots, set where some key of ``column`` falls."""
+    slot = F.pmod(column, F.lit(_KEY_SLOTS)) + 1
+    buckets = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    slots = np.zeros((_KEY_SLOTS // _BITMAP_BITS, _BITMAP_BITS // 8), dtype=np.uint8)
+    for bucket, bits in buckets.collect():
+        slots[bucket - 1, : len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return slots.ravel()
+
+
+def _only_slots(slots):
+    """Pass on rows whose text key falls into a set slot: all that are wanted, and few others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("text_key").to_numpy() % _KEY_SLOTS
+            wanted = slots.value[place // 8] >> (place % 8).astype(np.uint8) & 1
+            if wanted.any():
+                yield batch.filter(pa.array(wanted.astype(bool)))
+
+    return run
+
+
 def _links(size: int, percent: int):
     """Compare the sets of one block of a family with those of another, or with each other."""
 
@@ -235,7 +259,7 @@ def similar_documents(
     stay apart unless their texts link; null ids count as larger than all others. Other columns
     are not read. ``frequency_slots`` bounds the table of shingle counts that is sent to all
     tasks: shingles that fall into one slot share a count, which can cost time but no links.
-    The input should be a stored table, as it is read three times.
+    The input should be a stored table, as it is read four times.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -283,11 +307,14 @@ def similar_documents(
         F.pmod(F.xxhash64("node"), "n_blocks").alias("own"),
         F.col("chosen.doc_id").alias("doc_id"),
         F.col("chosen.text_key").alias("text_key"),
-    )
+    ).checkpoint()
+    # Most texts have no partner; they stop here instead of being shuffled.
+    slots = spark.sparkContext.broadcast(_slots_of(placed, "text_key"))
+    partnered = texts.mapInArrow(_only_slots(slots), texts.schema)
     compared = (
-        texts.join(
+        partnered.join(
             placed.hint("shuffle_hash"),
-            texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_key"] == placed["text_key"]),
+            partnered["doc_id"].eqNullSafe(placed["doc_id"]) & (partnered["text_key"] == placed["text_key"]),
         )
         .select("family", "node", "own", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
         .select(
