@@ -178,7 +178,7 @@ class _Searcher:
             width = min(_BLOCKS_AT_ONCE, self.n_blocks - low)
             here = slice(None) if width == self.n_blocks else (block >= low) & (block < low + width)
             cells = passage[here] * width + block[here] - low
-            bounds = np.bincount(cells, ceiling[here], (total + 1) * width).reshape(total + 1, width)
+            bounds = np.bincount(cells, ceiling[here], (total + 1) * width).astype(np.float64).reshape(total + 1, width)
             bounds[:-1] += bounds[1:] * has_next[:-1, None]
             bounds += present @ index.common_ceilings[low : low + width].T
             alive = np.nonzero(bounds[:-1] >= self.threshold - 1e-6)
@@ -292,7 +292,7 @@ def find_benchmark_items(
 
     The index is sent to every task. A benchmark with more than ``index_bytes`` of text is searched in
     several turns, each with a part of the items. Null and blank documents or items match nothing;
-    repeated rows each give their own pairs. Case, white space and ASCII punctuation don't count.
+    repeated rows each give their own pairs. The case of A-Z, white space and ASCII punctuation don't count.
     """
     spark = docs.sparkSession
     texts = docs.select(

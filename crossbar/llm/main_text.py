@@ -213,6 +213,7 @@ def labelled_pages(n: int = 250, seed: int = 5) -> list[str]:
         kinds = ("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p><b>{}</b></p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<div>{}</div>", "<pre>{}</pre>")
         return "".join(pick(*kinds).format(prose(1, 90) + pick("", "", f' <a href="#">{prose(1, 2)}</a>')) for _ in range(random.integers(low, high)))
 
+    comments = ('<div class="comment"><p>{}</p></div>', '<div class="reply">{}</div>', "<p>{}</p>", "<ul><li>{}</li></ul>")
     pages = []
     for _ in range(n):
         before = [
@@ -224,15 +225,17 @@ def labelled_pages(n: int = 250, seed: int = 5) -> list[str]:
         ]
         after = [
             part("aside", ("sidebar", "widget", "side-column"), pick(links(5), f"<h3>{prose(1, 4)}</h3><p>{prose(5, 60)}</p>")),
-            part("section", ("comments", "comment-list", "replies", "discussion"), "".join(f'<div class="{pick("comment", "reply")}"><p>{prose(2, 60)}</p></div>' for _ in range(random.integers(1, 6)))),
+            part("section", ("comments", "comment-list", "replies", "discussion"), "".join(pick(*comments).format(prose(1, 60)) for _ in range(random.integers(1, 6)))),
             part("div", ("related", "share", "social-links"), links(4)),
             part("footer", ("footer", "site-footer", "copyright"), pick(prose(3, 40), f"<p>{prose(3, 40)}</p>")),
         ]
-        body = f"<h1>{prose(1, 12)}</h1>" + paragraphs(1, 9)
+        body = (f"<h1>{prose(1, 12)}</h1>" if random.random() < 0.85 else "") + paragraphs(1, 9)
+        if random.random() < 0.25:
+            body = f"<p>{prose(1, 5)}</p>"
         if random.random() < 0.06:
             body += "".join(f"<p>{prose(1, 4)}</p>" for _ in range(random.integers(40, 200)))
-        if random.random() < 0.3:
-            body += str(random.choice(after[1:3] + before[2:3]))
+        if random.random() < 0.5:
+            body += str(random.choice([after[1], *after[1:3], *before[2:5]]))
         story = part(pick("article", "article", "main", "div", "section"), ("article", "post", "content", "main-content", "entry-content", "story-body"), body, 1)
         chosen = [b for b in before if random.random() < 0.5] + [story] + [a for a in after if random.random() < 0.5]
         pages.append(f"<html><head><title>{prose(1, 5)}</title></head><body>{''.join(chosen)}</body></html>")
