@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     ``edges`` holds two columns of longs. Each turn hangs larger neighbours, then
     smaller ones, under the smallest node in sight; the edge table never grows and
     ends as one star per component. Rows with a null end and loops are ignored;
-    no edges give an empty result. Every turn is checkpointed, so a lost executor
-    repeats one turn at most. Returns ``node`` and ``component``.
+    no edges give an empty result. Every half of a turn is checkpointed, so plans stay short
+    and a lost executor repeats little. Returns ``node`` and ``component``.
     """
     checkpoint_root(edges.sparkSession)
     current = (
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     before = None
     while True:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
         small = _with_smallest(large)
         current = (
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))

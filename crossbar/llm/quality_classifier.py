@@ -91,7 +91,7 @@ def _with_bias(x: np.ndarray) -> np.ndarray:
 
 def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, penalty: float, steps: int) -> np.ndarray:
     """Weights that minimise the non-negative risk for ``prior``; without one, that tell the two sets apart."""
-    weights = np.zeros(positive.shape[1])
+    weights = np.zeros(positive.shape[1], dtype=positive.dtype)
     adam = _Adam(len(weights), 0.02)
     for _ in range(steps):
         at_positive, at_unlabelled = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
@@ -105,7 +105,7 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, pena
             negative = from_unlabelled - prior * from_positive
             # A negative risk below zero is overfitting: step back from it instead.
             gradient = prior * as_positive + negative if risk >= 0 else -negative
-        weights -= adam.step(gradient + penalty * np.append(weights[:-1], 0))
+        weights -= adam.step(gradient + penalty * np.append(weights[:-1], 0)).astype(weights.dtype)
     return weights
 
 
@@ -134,7 +134,7 @@ def fit_model(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None
         return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0 if not len(positive) else 30.0, 0.5)
     centre = unlabelled.mean(axis=0)
     scale = 1 / np.maximum(unlabelled.std(axis=0), 0.01)
-    p, u = (_with_bias((x - centre) * scale).astype(np.float64) for x in (positive, unlabelled))
+    p, u = (_with_bias((x - centre) * scale) for x in (positive, unlabelled))
     if prior is None:
         apart = _fit(p[::2], u[::2], None, 1e-3, steps // 2)
         prior = _estimate_prior(p[1::2] @ apart, u[1::2] @ apart) if len(p) > 1 and len(u) > 1 else 0.5
