@@ -27,8 +27,8 @@ BAR_FIELDS = ["date", "open", "high", "low", "close", "volume", "name"]
 INTEGER_FIELDS = {"date", "volume"}
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Text forms of special doubles, written and read back the same way.
 _CSV_OPTIONS = {
@@ -45,7 +45,7 @@ def fields_of(line) -> Column:
     """The comma-separated pieces of a line, after a final carriage return is
     removed; an empty line has one empty piece."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(line, r"\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
 
 
 def plain_number(piece: Column, integral: bool) -> Column:
@@ -72,7 +72,7 @@ def parse_bar_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def is_blank(line) -> Column:
-    return F.regexp_replace(F.col(line), r"\r$", "") == ""
+    return F.regexp_replace(F.col(line), r"\r\z", "") == ""
 
 
 def is_header(line) -> Column:
@@ -103,7 +103,7 @@ def file_lines(files: DataFrame, text: str = "text") -> DataFrame:
     """Split whole file texts (``file_name, text``) into ``file_name, line_no,
     line``; a final line break does not start another line and an empty file
     has no lines."""
-    body = F.regexp_replace(F.col(text), r"\n$", "")
+    body = F.regexp_replace(F.col(text), r"\n\z", "")
     return files.where(F.length(text) > 0).select(
         "file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
