@@ -10,11 +10,12 @@ full sets are compared, once per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossbar.config import checkpoint_root
@@ -25,6 +26,7 @@ _HASH_BITS = 48
 _LOW = np.uint64((1 << _HASH_BITS) - 1)
 _BLOCK = 1 << 16
 _KEY_SLOTS, _BITMAP_BITS = 1 << 24, 1 << 15
+_FULL_BLOCK = 1_000_000  # parts into which a block is divided when levels are laid out
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -197,11 +199,48 @@ def _only_slots(slots):
     return run
 
 
+def _placed(members: DataFrame, percent: int, block_documents: int, block_shingles: int) -> DataFrame:
+    """Cut families into blocks by set size, and say which blocks each set has to meet.
+
+    Sizes are grouped into levels so wide that similar sets lie at most one level apart. The
+    levels of a family, smallest first, fill its blocks one after the other, so a set
+    meets only the blocks from ``first`` to ``last``. A family that fits one task is one block.
+    """
+    level = F.floor(F.log("n_shingles") / math.log(100 / percent * 1.0001))
+    fill = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / block_shingles)
+    levels = members.groupBy("family", level.alias("level")).agg(
+        F.ceil(fill * _FULL_BLOCK).alias("fill"), F.count("*").alias("n"), F.sum("n_shingles").alias("total")
+    )
+    family = Window.partitionBy("family")
+
+    def filled(up_to: int) -> Column:
+        below = family.orderBy("level").rangeBetween(Window.unboundedPreceding, up_to)
+        return F.coalesce(F.sum("fill").over(below), F.lit(0))
+
+    whole = (F.sum("n").over(family) <= block_documents) & (F.sum("total").over(family) <= block_shingles)
+    spread = levels.select("family", "level", "fill", whole.alias("whole"), filled(-2).alias("low"), filled(-1).alias("begin"), filled(1).alias("high"))
+
+    def block(place: Column) -> Column:
+        return F.when(F.col("whole"), F.lit(0)).otherwise(F.floor(place / _FULL_BLOCK)).cast("long")
+
+    return members.withColumn("level", level).join(spread, ["family", "level"]).select(
+        "family",
+        "node",
+        block(F.col("begin") + F.pmod(F.xxhash64("node"), "fill")).alias("own"),
+        block(F.col("low")).alias("first"),
+        block(F.col("high") - 1).alias("last"),
+        F.col("chosen.doc_id").alias("doc_id"),
+        F.col("chosen.text_key").alias("text_key"),
+    )
+
+
 def _links(size: int, percent: int):
     """Compare the sets of one block of a family with those of another, or with each other."""
 
     def run(table: pa.Table) -> pa.Table:
         nodes, sides = table.column("node").to_numpy(), table.column("side").to_numpy()
+        if sides.min() == sides.max() and table.column("low")[0] != table.column("high")[0]:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         _, keep = np.unique(np.stack([nodes, sides]), axis=1, return_index=True)
         nodes, sides = nodes[keep], sides[keep]
         texts = table.column("text").combine_chunks().take(pa.array(keep))
@@ -295,19 +334,7 @@ def similar_documents(
     )
     family = connected_components(_by_token(shared.join(enough, "node", "left_semi")), "node", "hub")
     members = family.join(enough, "node").withColumnRenamed("component", "family")
-    spread = members.groupBy("family").agg(
-        F.greatest(
-            F.ceil(F.count("*") / block_documents), F.ceil(F.sum("n_shingles") / block_shingles)
-        ).alias("n_blocks")
-    )
-    placed = members.join(spread, "family").select(
-        "family",
-        "node",
-        "n_blocks",
-        F.pmod(F.xxhash64("node"), "n_blocks").alias("own"),
-        F.col("chosen.doc_id").alias("doc_id"),
-        F.col("chosen.text_key").alias("text_key"),
-    ).checkpoint()
+    placed = _placed(members, percent, block_documents, block_shingles).checkpoint()
     # Most texts have no partner; they stop here instead of being shuffled.
     slots = spark.sparkContext.broadcast(_slots_of(placed, "text_key"))
     partnered = texts.mapInArrow(_only_slots(slots), texts.schema)
@@ -316,7 +343,7 @@ def similar_documents(
             placed.hint("shuffle_hash"),
             partnered["doc_id"].eqNullSafe(placed["doc_id"]) & (partnered["text_key"] == placed["text_key"]),
         )
-        .select("family", "node", "own", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
+        .select("family", "node", "own", "text", F.explode(F.sequence("first", "last")).alias("other"))
         .select(
             "family",
             F.least("own", "other").alias("low"),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from crossbar.llm import ngram_join
 from crossbar.llm.components import connected_components
 
-from .texts import SCHEMA, odd_rows, words
+from .texts import SCHEMA, odd_rows, prose, words
 
 
 def _roots(n: int, links: list[tuple[int, int]]) -> list[int]:
@@ -46,6 +46,13 @@ def test_large_families_are_compared_in_blocks(spark):
     assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()), key=str) == _expected(rows)
 
 
+def test_blocks_join_texts_of_growing_length(spark):
+    grown = prose(3, 400).split()
+    rows = [(i, " ".join(grown[: 24 + i * (i + 7) // 5]), None, None, None) for i in range(40)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, SCHEMA), block_documents=4)
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()), key=str) == _expected(rows)
+
+
 def test_no_documents(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
