@@ -27,6 +27,7 @@ def state_partitions(spark: SparkSession, rows_per_trigger: float) -> int:
 
 
 _MANAGER_KEY = "spark.sql.streaming.checkpointFileManagerClass"
+_CHECKSUM_KEY = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
 # Checkpoint file manager built on the FileSystem API, by package across Spark versions.
 _FILESYSTEM_MANAGERS = [
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
@@ -40,11 +41,15 @@ def _query_settings(spark: SparkSession, partitions: int | None) -> dict[str, st
     On a local checkpoint folder, progress logs go through the FileSystem API:
     without native Hadoop libraries the default FileContext path sets file
     permissions by spawning a process for every log file. Shared file systems
-    keep Spark's default. A manager the user configured is left alone."""
+    keep Spark's default. Local files have a checksum of their own, so Spark's
+    second checksum file is left out there. What the user configured is left alone."""
     settings = {}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
-    if spark.conf.get(_MANAGER_KEY, None) is None and checkpoint_root(spark).startswith("file:"):
+    local = checkpoint_root(spark).startswith("file:")
+    if local and spark.conf.get(_CHECKSUM_KEY, None) is None:
+        settings[_CHECKSUM_KEY] = "false"
+    if local and spark.conf.get(_MANAGER_KEY, None) is None:
         jvm = spark.sparkContext._jvm
         for name in _FILESYSTEM_MANAGERS:
             try:
