@@ -98,17 +98,13 @@ def noop_sink(spark: SparkSession, root: str) -> DataFrame:
 def callback_sink(spark: SparkSession, root: str) -> DataFrame:
     """Hand every per-name signal to user code, then run the end hook once.
 
-    The user code here stores what it receives; the result is what it stored."""
-    out = scratch_dir(spark, "callback_sink")
+    The user code here answers with the row it received; the result is its answers."""
     ended = []
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(out)
-
-    sinks.deliver(keyed_signals(_bars(spark, root)).select(*SIGNAL_COLUMNS), on_batch, lambda: ended.append(True))
+    signals = keyed_signals(_bars(spark, root)).select(*SIGNAL_COLUMNS)
+    received = sinks.deliver(signals, lambda row: row, scratch_dir(spark, "callback_sink"), lambda: ended.append(True))
     if ended != [True]:
         raise RuntimeError("end hook must run exactly once")
-    return spark.read.parquet(out)
+    return received
 
 
 def cache_bars(spark: SparkSession, root: str) -> DataFrame:
