@@ -5,7 +5,9 @@ items that score above a threshold are wanted, not the best few, so the threshol
 block-max WAND search is fixed: upper bounds per term and per block of items rule out
 nearly all (passage, block) combinations before any item is scored. Items found
 are then held against the document's words: enough of the question's and of the
-answer's word sequences must occur there.
+answer's word sequences must occur there. A question or answer too short for such a
+sequence must stand as a whole in or beside a passage that was found, since one or two
+words occur somewhere in most long documents.
 """
 
 from __future__ import annotations
@@ -37,19 +39,21 @@ def _hashed(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def _sequences(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return ngrams(found, size, whole_if_short=True)
-
-
 def _sequence_sets(texts: list[str], size: int) -> list[np.ndarray]:
+    """The sequences of ``size`` words in each text; texts with fewer words have none."""
     out: list[np.ndarray] = []
     for found in words(pa.array(texts, pa.string()), lower=True, marks_split=True):
-        values, owner = _sequences(found, size)
+        values, owner = ngrams(found, size)
         cuts = np.searchsorted(owner, np.arange(1, found.last - found.first))
         out += [np.unique(x) for x in np.split(values, cuts)]
     return out
 
 
+def _short_texts(texts: list[str], size: int) -> dict[int, np.ndarray]:
+    """The word hashes, in order, of the texts with one to ``size - 1`` words."""
+    return {i: found.copy() for i, found in enumerate(_hashed(texts)) if 0 < len(found) < size}
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of benchmark items.
@@ -57,11 +61,14 @@ class ItemIndex:
     Long items are cut into units of ``STRIDE`` words. A unit's scores are shares of what it
     scores against itself, so one threshold suits all. The block arrays hold each term's highest
     score in each block of units that has it, and for the most common terms in every block.
+    Questions and answers are sets of word sequences; those too short for one are kept as words.
     """
 
     item_ids: list[int | None]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    short_questions: dict[int, np.ndarray]
+    short_answers: dict[int, np.ndarray]
     sequence_words: int
     terms: np.ndarray
     common: np.ndarray
@@ -110,6 +117,8 @@ def build_index(items: list[tuple], frequencies: dict[int, int], total: int, mea
         item_ids=[x[0] for x in items],
         questions=_sequence_sets(questions, sequence_words),
         answers=_sequence_sets(answers, sequence_words),
+        short_questions=_short_texts(questions, sequence_words),
+        short_answers=_short_texts(answers, sequence_words),
         sequence_words=sequence_words,
         terms=terms,
         common=common,
@@ -218,6 +227,17 @@ def _share(wanted: np.ndarray, there: np.ndarray) -> float:
     return len(np.unique(at[wanted[at] == there])) / len(wanted)
 
 
+def _holds(passages: list[np.ndarray], wanted: np.ndarray) -> float:
+    """1 if the words ``wanted`` stand one after the other in any passage, else 0."""
+    for there in passages:
+        begins = np.flatnonzero(there[: max(0, len(there) - len(wanted) + 1)] == wanted[0])
+        for step in range(1, len(wanted)):
+            begins = begins[there[begins + step] == wanted[step]]
+        if len(begins):
+            return 1.0
+    return 0.0
+
+
 def _search(broadcast, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = broadcast.value
@@ -226,16 +246,23 @@ def _search(broadcast, threshold: float, overlap: float):
             rows: dict[tuple[int, int], tuple[float, float, float]] = {}
             for found in words(batch.column("text"), lower=True, marks_split=True):
                 best: dict[tuple[int, int], float] = {}
-                for doc, _, _, unit, score in searcher.candidates(found):
+                near: dict[tuple[int, int], list[np.ndarray]] = {}
+                for doc, begin, end, unit, score in searcher.candidates(found):
                     key = (doc, int(index.unit_items[unit]))
                     best[key] = max(best.get(key, 0.0), score)
+                    if key[1] in index.short_questions or key[1] in index.short_answers:
+                        low, high = found.offsets[doc : doc + 2]
+                        near.setdefault(key, []).append(found.hashes[max(low, begin - STRIDE) : min(high, end + STRIDE)])
                 if not best:
                     continue
-                sequences, owner = _sequences(found, index.sequence_words)
+                sequences, owner = ngrams(found, index.sequence_words)
                 cuts = np.searchsorted(owner, np.arange(found.last - found.first + 1))
                 for (doc, item), score in best.items():
                     there = sequences[cuts[doc] : cuts[doc + 1]]
-                    question, answer = _share(index.questions[item], there), _share(index.answers[item], there)
+                    question, answer = (
+                        _holds(near[doc, item], short[item]) if item in short else _share(whole[item], there)
+                        for whole, short in ((index.questions, index.short_questions), (index.answers, index.short_answers))
+                    )
                     if min(question, answer) >= overlap:
                         rows[found.first + doc, item] = (score, question, answer)
             picked = pa.array([r for r, _ in rows], pa.int64())
@@ -286,7 +313,8 @@ def find_benchmark_items(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A pair is found if a passage of the
     document reaches ``threshold`` of the item's own BM25 score and the document has at least
-    ``overlap`` of the word sequences of both question and answer. Returns ``doc_id``,
+    ``overlap`` of the word sequences of both question and answer. One with fewer than
+    ``sequence_words`` words must stand whole within or next to such a passage. Returns ``doc_id``,
     ``text_key`` (a hash of the text, which tells apart rows that share an id), ``item_id``,
     ``score`` and both overlaps, once per document row and item row.
 
