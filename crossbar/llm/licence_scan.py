@@ -3,20 +3,21 @@
 A logistic regression over word pairs and triples tells licence families apart. Its features
 are those of known notices, so a paragraph without any of them costs next to nothing. The share that the
 classifier gives to "unknown" is calibrated on notices it wasn't trained on, and a family only counts if the
-paragraph also matches one of its notices word for word to a good part.
+paragraph also matches one of its notices word for word to a good part. Line breaks and comment marks are no
+words, so a wrapped notice reads like one on a single line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossbar.llm.hashed_text import ngrams, text_slices, words
+from crossbar.llm.hashed_text import Words, ngrams, words
 
 #: Usual notices of licence families, as files and pages carry them.
 NOTICES = {
@@ -38,9 +39,18 @@ NOTICES = {
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    ),
+    "LGPL": (
+        "This library is licensed under the GNU Lesser General Public License, version 2.1 or later.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
+        "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version",
+    ),
+    "AGPL-3.0": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
     ),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1 or later.",),
-    "AGPL-3.0": ("This program is licensed under the GNU Affero General Public License, version 3.",),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -145,44 +155,102 @@ def train_licence_model(paragraphs: tuple[list[str], list[int]] | None = None, s
     return model
 
 
+class _Matcher:
+    """Finds the families whose notices stand in lines or paragraphs."""
+
+    def __init__(self, model: LicenceModel, threshold: float, overlap: float) -> None:
+        self.model, self.threshold, self.overlap = model, threshold, overlap
+        self.slots = np.zeros(1 << 20, dtype=bool)
+        self.slots[(model.terms % np.uint64(1 << 20)).astype(np.int64)] = True
+        self.notices = np.array([np.isin(model.terms, terms) for _, terms in model.notices])
+        self.sizes = self.notices.sum(axis=1)
+        self.owners = [family for family, _ in model.notices]
+        self.by_family = {f: self.notices[np.array(self.owners) == f].any(axis=0) for f in self.owners}
+
+    def parts(self, found: Words, begins: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, float, float]]]]:
+        """The parts of ``found``, which begin at the words ``begins``, that hold notices, and their families."""
+        parts = replace(found, offsets=np.append(begins, len(found.hashes)))
+        both = [ngrams(parts, size) for size in (2, 3)]
+        values, owner = np.concatenate([v for v, _ in both]), np.concatenate([o for _, o in both])
+        maybe = np.flatnonzero(self.slots[(values % np.uint64(1 << 20)).astype(np.int64)])
+        at = np.searchsorted(self.model.terms, values[maybe]).clip(max=len(self.model.terms) - 1)
+        real = self.model.terms[at] == values[maybe]
+        numbers, row = np.unique(owner[maybe][real], return_inverse=True)
+        there = np.zeros((len(numbers), len(self.model.terms)), dtype=np.float32)
+        there[row, at[real]] = 1
+        shares = there @ self.notices.T.astype(np.float32) / self.sizes
+        for k in np.flatnonzero((shares >= self.overlap).any(axis=1)):
+            families = self._families(there[k] > 0, shares[k])
+            if families:
+                yield int(numbers[k]), families
+
+    def _families(self, there: np.ndarray, shares: np.ndarray) -> list[tuple[int, int, float, float]]:
+        """Every family that matches: family, notice, probability and overlap.
+
+        Notices of different families share much of their wording. Beside a family that matches better, another one
+        counts only if the words that the better one's notices lack are there too.
+        """
+        kept: list[tuple[int, int, float, float]] = []
+        for notice in np.lexsort((-self.sizes, -shares)):
+            family = self.owners[notice]
+            if shares[notice] < self.overlap:
+                break
+            own = [self.notices[notice] & ~self.by_family[other] for other, *_ in kept]
+            if any(family == other for other, *_ in kept) or any(there[x].sum() < max(1, self.overlap * x.sum()) for x in own):
+                continue
+            chance = float(_softmax(self.model.logits((there & self.notices[notice])[None].astype(float)))[0, family])
+            if chance >= self.threshold:
+                kept.append((family, int(notice), chance, float(shares[notice])))
+        return kept
+
+    def notices_in(self, found: Words) -> Iterator[tuple[int, int, int, float, float]]:
+        """Document, line, family, probability and overlap of every notice."""
+        document = found.documents()
+        breaks = np.flatnonzero(found.data == 10)
+        line = np.searchsorted(breaks, found.starts)
+        next_document = np.diff(document, prepend=-1) > 0
+        begins = np.flatnonzero(next_document | (np.diff(line, prepend=-2) > 1))
+        ends = np.append(begins[1:], len(line))
+        for number, families in self.parts(found, begins):
+            begin, end = int(begins[number]), int(ends[number])
+            inside = replace(found, hashes=found.hashes[begin:end])
+            new_lines = np.flatnonzero(np.diff(line[begin:end], prepend=-1) > 0)
+            single = [(int(new_lines[k]), f) for k, here in self.parts(inside, new_lines) for f in here]
+            above = int(np.searchsorted(breaks, found.bounds[document[begin]]))
+            for family, notice, chance, share in families:
+                alone = [(at, c, s) for at, (f, _, c, s) in single if f == family]
+                for at, c, s in alone or [(self._first_word(inside, notice), chance, share)]:
+                    yield int(document[begin]), int(line[begin + at]) - above, family, c, s
+
+    def _first_word(self, paragraph: Words, notice: int) -> int:
+        """Where a notice that runs over several lines begins: the stretch of its length with most of its word pairs."""
+        pairs, _ = ngrams(replace(paragraph, offsets=np.array([0, len(paragraph.hashes)])), 2)
+        hits = np.isin(pairs, self.model.notices[notice][1])
+        sums = np.concatenate([[0], np.cumsum(hits)])
+        ends = np.minimum(np.arange(len(hits)) + int(self.sizes[notice]) // 2 + 1, len(hits))
+        return int(np.argmax((sums[ends] - sums[:-1]) * hits))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
-    """One row per licence notice: ``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability``, ``overlap``.
+    """One row per licence notice: ``doc_id``, ``paragraph`` (number of the notice's first line, from 0), ``family``, ``probability``, ``overlap``.
 
-    A paragraph counts if the classifier gives a family at least ``threshold`` and at least ``overlap`` of the
-    word pairs and triples of one of its notices occur there. Null and empty texts have none.
+    Paragraphs end at lines without words; their lines are read as one text. Every family counts to whose notice the
+    classifier gives at least ``threshold`` and of which at least ``overlap`` of the word pairs and triples occur there.
+    A family has a row for each single line that holds its notice, or else one for the paragraph. Null and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        n_terms = len(known.terms)
-        slots = np.zeros(1 << 20, dtype=bool)
-        slots[(known.terms % np.uint64(1 << 20)).astype(np.int64)] = True
+        matcher = _Matcher(known, threshold, overlap)
         for batch in batches:
-            found = []
             ids = batch.column(0)
-            for first, _, data, bounds in text_slices(batch.column(1)):
-                breaks = np.flatnonzero(data == 10) + 1
-                cuts = np.unique(np.concatenate([bounds, breaks]))
-                lines = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-                document = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-                for begin, values, owner in _features(lines):
-                    maybe = np.flatnonzero(slots[(values % np.uint64(1 << 20)).astype(np.int64)])
-                    at = np.searchsorted(known.terms, values[maybe]).clip(max=n_terms - 1)
-                    real = known.terms[at] == values[maybe]
-                    line, inverse = np.unique(owner[maybe][real] + begin, return_inverse=True)
-                    x = np.zeros((len(line), n_terms))
-                    x[inverse, at[real]] = 1
-                    chances = _softmax(known.logits(x))
-                    for k in np.flatnonzero((chances.argmax(axis=1) < len(known.families) - 1) & (chances.max(axis=1) >= threshold)):
-                        family = int(chances[k].argmax())
-                        there = known.terms[x[k] > 0]
-                        match = max(float(np.isin(n, there).mean()) for i, n in known.notices if i == family)
-                        if match >= overlap:
-                            doc = int(document[line[k]])
-                            number = int(line[k] - np.searchsorted(cuts, bounds[doc]))
-                            found.append((ids[first + doc].as_py(), number, known.families[family], float(chances[k, family]), match))
+            found = [
+                (ids[part.first + doc].as_py(), line, known.families[family], chance, match)
+                for part in words(batch.column(1), lower=True, marks_split=True)
+                for doc, line, family, chance, match in matcher.notices_in(part)
+            ]
             columns = list(zip(*found, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64())
             names = ["doc_id", "paragraph", "family", "probability", "overlap"]
