@@ -1,7 +1,8 @@
 """Find and mask credentials in documents.
 
-Any long run of letters and digits is a candidate. A random forest, trained from labelled
-findings, then removes the false ones: checksums, numbers, identifiers and long words. It looks
+Any long run of letters and digits is a candidate, and so is whatever is assigned to a word such
+as "password". A random forest, trained from labelled findings, then removes the false ones:
+checksums, numbers, identifiers, long words, variables and placeholders. It looks
 at the candidate's length and character transitions, how much of it dictionary words cover, the
 path and the words before it.
 """
@@ -49,10 +50,20 @@ DICTIONARY = (
 ).split()
 _DICTIONARY = re.compile("|".join(sorted({w for w in DICTIONARY if len(w) > 3}, key=len, reverse=True)))
 _BEFORE = re.compile(r"[A-Za-z_0-9]+")
+#: What stands where a value would, but is none.
+NO_VALUES = (
+    "none null nil true false undefined required optional hidden empty missing invalid str string int bytes bool any object "
+    "pass passphrase key value input env getpass is the a an and not must"
+).split()
+_ASSIGNED = re.compile(rf"""(?:{"|".join(CREDENTIAL_WORDS)})["'`]?\]?[ \t]*(?::[ \t]*[a-z_][\w.\[\]]*[ \t]*=|=>|:=|==?|:)[ \t]*""".encode())
+_VALUE = re.compile(rb"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|(\S+)""")
+_IN_QUERY = re.compile(rb"[?&][\w.-]*$")
+_EXPRESSION = re.compile(r"[$%]?[({\[<].*|[$%][A-Za-z_]+|&?[A-Za-z_]\w*(?:(?:\.|->|::)\w+)*[(\[].*|[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]\w*)+", re.DOTALL)
 _HEX, _VOWELS = frozenset("0123456789abcdefABCDEF"), frozenset("aeiouAEIOU")
 FEATURES = (
     "length", "digits", "upper", "lower", "hex_only", "digits_only", "distinct", "kind_changes", "vowels", "vowel_changes",
     "dictionary", "separators", "known_opening", "credential_word", "other_word", "assigned", "quoted", "path_test", "path_config", "in_address",
+    "expression", "no_value", "spaces",
 )
 
 
@@ -86,10 +97,13 @@ def finding_features(value: str, before: str, after: str, path: str) -> list[flo
         any(w in path.lower() for w in ("test", "example", "mock", "fixture", "lock")),
         any(w in path.lower() for w in (".env", "config", "secret", "credential", ".pem", "settings")),
         before.endswith(("/", "@", ".", "?", "&", "%")) or after.startswith(("@", ".")) or "://" in before[-40:],
+        _EXPRESSION.fullmatch(value) is not None,
+        value.lower() in NO_VALUES or value.lower().endswith(CREDENTIAL_WORDS),
+        value.count(" ") / n,
     ]
 
 
-def labelled_findings(n: int = 2000, seed: int = 11) -> list[tuple[str, str, str, str, int]]:
+def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str, str, int]]:
     """Labelled findings to train from when a team has none of its own: value, text before and after, path, label.
 
     All values are random; none was ever a credential.
@@ -114,12 +128,26 @@ def labelled_findings(n: int = 2000, seed: int = 11) -> list[tuple[str, str, str
     def assign(names: tuple[str, ...]) -> str:
         return prose() + pick(*names) + pick("=", " = ", ": ", " := ", '="', ' = "', ": '", " ")
 
+    def given(*signs: str) -> str:
+        return prose() + pick("", "", "db_", "user_", "DB_") + pick(*CREDENTIAL_WORDS, "password", "password", "Password", "PASSWORD") + pick(*signs)
+
+    def chosen() -> str:
+        """A password as people choose them: a word with some letters replaced, digits and marks."""
+        changed = word(3, 6)[:12].translate({ord(a): b for a, b in zip("oieas", "013@$", strict=True) if random.random() < 0.4})
+        return pick(changed, changed.title()) + of(digits, 1, 4) + pick("", "", "x", "!", "@", "#", "?", "!!")
+
+    bare, quoted = ("=", " = ", ": ", ":", " := "), ('="', ' = "', ": '", '": "', "='", " => '")
+
     secrets: list[Callable[[], tuple[str, str]]] = [
         lambda: (pick("AKIA", "ASIA") + of(upper + "234567", 16), pick(prose(), assign(("aws_access_key_id", "key", "id")))),
         lambda: (pick("ghp_", "gho_", "npm_", "hf_") + of(every, 34, 38), pick(prose(), assign(("token", "auth")))),
         lambda: (pick("sk_live_", "sk-", "xoxb-", "AIza") + of(every, 24, 48), pick(prose(), assign(("key", "api_key")))),
         lambda: (of(hexadecimal, 16, 64), assign(CREDENTIAL_WORDS)),
         lambda: (of(every + "+/", 16, 64), assign(CREDENTIAL_WORDS)),
+        lambda: (chosen(), given(*bare, *quoted)),
+        lambda: (of(every + "!@#$%^&*?.-_+", 8, 24), given(*bare, *quoted)),
+        lambda: (of(hexadecimal, 8, 24), given(*bare, *quoted)),
+        lambda: (pick(word(3, 6), of(digits, 6, 10), " ".join(word(2, 4) for _ in range(4))), given(*quoted)),
     ]
     others: list[Callable[[], tuple[str, str]]] = [
         lambda: (of(hexadecimal, 32, 64), pick(assign(OTHER_WORDS), prose(), "")),
@@ -132,6 +160,14 @@ def labelled_findings(n: int = 2000, seed: int = 11) -> list[tuple[str, str, str
         lambda: (pick("x", "X", "0", "*a", "1") * 20, assign(CREDENTIAL_WORDS)),
         lambda: (of(every + "+/", 40, 200), pick("data:image/png;base64,", "integrity=sha256-")),
         lambda: ("/".join(word() for _ in range(5)) + of(digits, 1, 4) + "/index-page", pick("/", prose())),
+        lambda: (pick("self.", "args.", "os.environ.", "process.env.", "config.", "get_", "$", "%") + word() + pick("", "", "()", "(", "[0]"), given(*bare)),
+        lambda: (pick("${%s}", "<%s>", "{{ %s }}", "{%s}", "%%(%s)s", "[%s]", "$%s") % pick(word(), word().upper(), "password"), given(*bare, *quoted)),
+        lambda: (pick(*NO_VALUES, *CREDENTIAL_WORDS, "new_password", "None", "True", "String"), given(*bare, *quoted)),
+        lambda: (pick(word(), word().title(), of(digits, 1, 4), "{", "[", "(", "-", "|"), given(": ", ":", " = ")),
+        lambda: (pick("Please ", "Your ", "Enter ", "The ") + " ".join(random.choice([*DICTIONARY, "your", "the", "must", "be"], random.integers(2, 7))) + pick("", ".", "!"), given(*quoted)),
+        lambda: (pick("*", "x", ".", "-", "X", "?") * int(random.integers(3, 13)), given(*bare, *quoted)),
+        lambda: (pick("your", "my", "example", "changeme", "placeholder", "dummy", "test") + pick("", "-", "_") + pick("password", "token", "secret", "value", "here"), given(*bare, *quoted)),
+        lambda: (f"https://{word()}.example/{word()}", given(*bare, *quoted)),
     ]
     rows = []
     for i in range(n):
@@ -160,8 +196,30 @@ def train_secret_model(findings: list[tuple[str, str, str, str, int]] | None = N
     return SecretModel(fit_forest(rows, np.array([f[4] for f in findings])))
 
 
+def _assigned(raw: bytes, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the values stand that are assigned to credential words, of any length and with any characters.
+
+    A value in quotes ends with them, another one at white space or, in an address, at the next parameter.
+    """
+    for name in _ASSIGNED.finditer(raw.lower()):
+        high = int(bounds[np.searchsorted(bounds, name.start(), side="right")])
+        value = _VALUE.match(raw, name.end(), high) if name.end() < high else None
+        if value and value[2]:
+            yield value.span(2)
+        elif value:
+            text = value[3]
+            if _IN_QUERY.search(raw, max(0, name.start() - _CONTEXT), name.start()):
+                text = re.split(rb"[&#]", text)[0]
+            text = text.rstrip(b""",;.)]}>"'`""")
+            if text:
+                yield value.start(), value.start() + len(text)
+
+
 def _candidates(texts: pa.Array, paths: pa.Array | None) -> Iterator[tuple[int, int, int, tuple[str, str, str, str]]]:
-    """Every candidate of every row: row, byte positions in the row's text, and what the forest looks at."""
+    """Every candidate of every row, in order: row, byte positions in the row's text, and what the forest looks at.
+
+    A value assigned to a credential word comes before the runs inside it.
+    """
     for first, last, data, bounds in text_slices(texts):
         inside = _TOKEN[data]
         edge = np.diff(np.concatenate([[0], inside.view(np.int8), [0]]))
@@ -175,9 +233,10 @@ def _candidates(texts: pa.Array, paths: pa.Array | None) -> Iterator[tuple[int,
         upper = np.concatenate([[0], np.cumsum(_UPPER[data])])
         mixed = (digits[ends] > digits[starts]) | (upper[ends] - upper[starts] > 1)
         starts, ends = starts[mixed], ends[mixed]
-        rows = np.searchsorted(bounds, starts, side="right") - 1
         raw = data.tobytes()
-        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
+        spans = {*zip(starts.tolist(), ends.tolist(), strict=True), *_assigned(raw, bounds)}
+        for start, end in sorted(spans, key=lambda x: (x[0], -x[1])):
+            row = int(np.searchsorted(bounds, start, side="right")) - 1
             low, high = int(bounds[row]), int(bounds[row + 1])
             before = raw[max(low, start - _CONTEXT) : start].decode("utf-8", "ignore")
             after = raw[end : min(high, end + 4)].decode("utf-8", "ignore")
@@ -188,9 +247,12 @@ def _candidates(texts: pa.Array, paths: pa.Array | None) -> Iterator[tuple[int,
 def _found(model: SecretModel, threshold: float, texts: pa.Array, paths: pa.Array | None) -> Iterator[tuple[int, int, int, str, float]]:
     candidates = list(_candidates(texts, paths))
     chances = model.probabilities([c[3] for c in candidates])
+    latest = (-1, 0)
     for at in np.flatnonzero(chances >= threshold):
         row, start, end, (value, *_) = candidates[at]
-        yield row, start, end, value, float(chances[at])
+        if (row, start) >= latest:
+            yield row, start, end, value, float(chances[at])
+            latest = (row, end)
 
 
 def find_secrets(
@@ -198,7 +260,8 @@ def find_secrets(
 ) -> DataFrame:
     """One row per credential: ``doc_id``, ``start`` and ``end`` in characters, ``opening`` and ``probability``.
 
-    ``opening`` holds the first four characters, which tell the kind of key; the rest is not repeated.
+    ``opening`` holds the first four characters, which tell the kind of key; the rest is not repeated,
+    and nothing of values under 16 characters, of which four would give away too much.
     Null and empty texts have none; repeated rows each give their own findings.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -211,7 +274,7 @@ def find_secrets(
             found = []
             for row, start, end, value, chance in _found(shared.value, threshold, texts, batch.column(2) if path_col else None):
                 begin = len(texts[row].as_py().encode()[:start].decode())
-                found.append((ids[row].as_py(), begin, begin + end - start, value[:4], chance))
+                found.append((ids[row].as_py(), begin, begin + len(value), value[:4] if len(value) >= SHORTEST else "", chance))
             columns = list(zip(*found, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64())
             names = ["doc_id", "start", "end", "opening", "probability"]
