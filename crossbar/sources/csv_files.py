@@ -15,9 +15,11 @@ built-in string functions, all inside code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from crossbar.config import checkpoint_root
 from crossbar.functions.scalar import parse_iso_date
 
 # Header names of the seven bar fields, in file order.
@@ -27,6 +29,10 @@ BAR_FIELDS = ["date", "open", "high", "low", "close", "volume", "name"]
 INTEGER_FIELDS = {"date", "volume"}
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
+# Most splits (about 100 bytes each) whose line counts are sent to every executor.
+MAX_BROADCAST_SPLITS = 100_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
@@ -99,30 +105,54 @@ def split_quarantine(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scanned.where(usable), scanned.where(~usable)
 
 
-def file_lines(files: DataFrame, text: str = "text") -> DataFrame:
-    """Split whole file texts (``file_name, text``) into ``file_name, line_no,
-    line``; a final line break does not start another line and an empty file
-    has no lines."""
-    body = F.regexp_replace(F.col(text), r"\n\z", "")
-    return files.where(F.length(text) > 0).select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the text files under ``path``: ``file_name, split, line``.
+
+    Lines end at line feeds only. Spark cuts large files into splits, each read by
+    a task of its own; ``split`` is the byte at which a line's split starts. A final
+    line feed does not start another line and an empty file has no lines."""
+    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return reader.option("lineSep", "\n").text(path).select(
+        F.url_decode(name).alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
+    )
 
 
-def whole_files(raw: DataFrame) -> DataFrame:
-    """``file_name, text`` from rows of Spark's ``binaryFile`` source."""
-    return raw.select(
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
-        F.decode(F.col("content"), "UTF-8").alias("text"),
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give every line of ``text_lines`` its number within its file, from 1:
+    ``file_name, line_no, line``.
+
+    Only line counts are exchanged: those of a file's earlier splits, added up, are
+    what the lines of a split are shifted by. The lines themselves stay in place."""
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    shifts = splits.select("file_name", "split", shift.alias("_shift")).checkpoint()
+    if shifts.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return placed.join(shifts, ["file_name", "split"]).select(
+        "file_name", (F.col("_place") + F.col("_shift")).alias("line_no"), "line"
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files as ``file_name, line_no, line`` rows.
+    """Read text files as ``file_name, line_no, line`` rows, large ones in many tasks.
+
+    The files are scanned twice, for the counts and for the lines. Both scans must cut
+    them alike, so the session's number of cores is pinned as the least number of splits."""
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
+    return number_lines(text_lines(spark.read, path))
+
 
-    Each file is read whole by one task (a bar file is one delivery) and split
-    into numbered lines."""
-    return file_lines(whole_files(spark.read.format("binaryFile").load(path)))
+def read_bar_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Bars of CSV files as ``write_bar_csv`` writes them, with ``file_name`` and
+    ``line_no``; the first line of each file is its header. An empty name reads as NULL."""
+    bar = F.from_csv("line", BAR_SCHEMA, _CSV_OPTIONS | {"mode": "PERMISSIVE"})
+    rows = read_lines(spark, path).where("line_no > 1").select("file_name", "line_no", bar.alias("bar"))
+    return rows.select("file_name", "line_no", "bar.*").withColumn("name", F.when(F.col("name") != "", F.col("name")))
 
 
 def write_bar_csv(df: DataFrame, path: str, *, date: str = "date") -> None:

@@ -97,3 +97,23 @@ def test_read_lines_from_files(spark, tmp_path):
     ]
     bars = sorted((r["file_name"], r["close"]) for r in csv_files.scan_bar_lines(csv_files.read_lines(spark, str(tmp_path))).collect())
     assert bars == [("a.csv", 2.5), ("c.csv", 1.25)]
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    """Every split size gives the same rows, and a large file is read by many tasks."""
+    lines = [f"row {i}" + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(900)] + ["", "end"]
+    (tmp_path / "a+b %20=1.csv").write_bytes("\n".join(lines).encode() + b"\n")
+    (tmp_path / "small.csv").write_bytes(b"\n\nlast")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    want = sorted([("a+b %20=1.csv", i + 1, x) for i, x in enumerate(lines)] + [("small.csv", 1, ""), ("small.csv", 2, ""), ("small.csv", 3, "last")])
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700", "4096", default):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            read = csv_files.read_lines(spark, str(tmp_path))
+            assert sorted(map(tuple, read.collect())) == want
+            if size == "700":
+                per_task = read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+                assert per_task < len(lines) / 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
