@@ -9,6 +9,8 @@ the same checkpoint continues where it stopped, exactly once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -76,8 +78,15 @@ def _start(spark: SparkSession, start, partitions: int | None):
                 spark.conf.set(k, v)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions: int | None = None) -> None:
+def run_available(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    *,
+    partitions: int | None = None,
+    on_end: Callable[[], None] | None = None,
+) -> None:
     """Start ``writer`` with an available-now trigger and wait for it to stop.
+    Then, if no trigger failed, run ``on_end``.
 
     ``partitions`` sets the shuffle (and state) partitions for the query's
     first start; the session's settings are restored afterwards."""
@@ -85,6 +94,8 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, *, partitions:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    if on_end is not None:
+        on_end()
 
 
 def start_every(spark: SparkSession, writer: DataStreamWriter, interval: str, *, partitions: int | None = None):

@@ -29,6 +29,7 @@ TICKS = {
     "stream_rows_stateful": (streams.stream_rows_stateful, "stream_row_crossover_by_name"),
     "rows_stream_restart": (streams.rows_stream_restart, "stream_row_crossover_by_name"),
     "stream_rows_global_stateful": (streams.stream_rows_global_stateful, "stream_row_crossover_one_series"),
+    "stream_signal_callback": (streams.stream_signal_callback, "stream_row_crossover_by_trigger"),
     "stream_drop_disorder": (streams.stream_drop_disorder, "ordered_deliveries"),
     "stream_snapshot": (streams.stream_snapshot, "watermarked_tick_snapshot"),
 }
