@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossbar.llm import decontamination, licence_scan, line_rules, main_text, ngram_join, quality_classifier, secret_scan, source_mixing
+from crossbar.llm import decontamination, licence_scan, line_rules, main_text, ngram_join, quality_classifier, secret_scan, source_mixing, whitening
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,9 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(_table(spark, sf_dir, "pages"), main_text.train_content_model())
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    rows = _table(spark, sf_dir, "embeddings")
+    return whitening.whiten(rows, whitening.fit_whitening(rows))
