@@ -5,10 +5,13 @@ Each takes the session and the folder that holds the tables as ``<name>.parquet`
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossbar.llm import decontamination, licence_scan, line_rules, main_text, ngram_join, quality_classifier, secret_scan, source_mixing, whitening
+from crossbar.config import scratch_dir
+from crossbar.llm import decontamination, licence_scan, line_rules, main_text, ngram_join, quality_classifier, secret_scan, source_mixing, token_files, token_ids, whitening
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -82,3 +85,17 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first four whitened components of every embedding."""
     rows = _table(spark, sf_dir, "embeddings")
     return whitening.whiten(rows, whitening.fit_whitening(rows))
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to files, in the order of ids, and list the documents read back.
+
+    ``tokenizer`` is a tokenizer's file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = scratch_dir(spark, "token-files")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    # Texts are sorted before they are encoded: sorting reads its input twice.
+    ids = token_ids.encode_texts(docs.orderBy("doc_id", F.xxhash64("text")), tokenizer)
+    short = docs.where(F.octet_length("text") < token_files.SAMPLE_BYTES).orderBy(F.xxhash64("text")).limit(token_files.SAMPLE_DOCS)
+    token_files.write_token_files(ids, path, token_files.train_dictionary(token_ids.encode_texts(short, tokenizer)))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
