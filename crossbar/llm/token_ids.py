@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters handled at once, and distinct words that a worker keeps.
-WINDOW = 4_000_000
-MOST_WORDS = 500_000
+WINDOW = 2_000_000
+MOST_WORDS = 250_000
 
 # Between two words given to the library; it stands for no character of a Latin text.
 _MARK = "\ue000"
@@ -99,7 +99,7 @@ class Encoder:
         codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), "int64", len(texts)))])
         begins = np.flatnonzero(word_starts(codes, bounds[:-1][np.diff(bounds) > 0]))
-        places = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80), dtype="int32")])
+        places = np.concatenate([[0], np.cumsum((codes >= 0x80).astype("int32") + 1, dtype="int32")])
         offsets = places[np.append(begins, len(codes))].astype("int32")
         words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(joined.encode()))
         coded = words.dictionary_encode()
