@@ -94,8 +94,8 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = scratch_dir(spark, "token-files")
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    # Texts are sorted before they are encoded: sorting reads its input twice.
-    ids = token_ids.encode_texts(docs.orderBy("doc_id", F.xxhash64("text")), tokenizer)
     short = docs.where(F.octet_length("text") < token_files.SAMPLE_BYTES).orderBy(F.xxhash64("text")).limit(token_files.SAMPLE_DOCS)
-    token_files.write_token_files(ids, path, token_files.train_dictionary(token_ids.encode_texts(short, tokenizer)))
+    dictionary = token_files.train_dictionary(token_ids.encode_texts(short, tokenizer))
+    # Texts are sorted before they are encoded: sorting reads its input twice.
+    token_files.write_token_files(docs.orderBy("doc_id", F.xxhash64("text")), path, dictionary, tokenizer)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -1,6 +1,6 @@
 """Files of token ids in which short documents can be read one by one.
 
-    write_token_files(encode_texts(docs, tokenizer), folder)
+    write_token_files(docs.orderBy("doc_id"), folder, train_dictionary(encode_texts(docs, tokenizer)), tokenizer)
     read_token_files(spark, folder)
     read_document(folder, doc_id)
 
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from crossbar.llm.token_ids import encode_batch
+
 #: The dictionary is trained on at most this many documents, none larger than this many bytes of ids.
 SAMPLE_DOCS = 1000
 SAMPLE_BYTES = 16_384
@@ -87,15 +89,23 @@ class Written(WriterCommitMessage):
 
 
 class TokenWriter(DataSourceArrowWriter):
-    """Writes ``doc_id`` and ``ids``, sorted by ``doc_id`` over all partitions.
+    """Writes ``doc_id`` and ``ids``, or ``text`` to encode, sorted by ``doc_id`` over all partitions.
 
     Tasks write under names of their own, and only files of tasks that succeeded enter the manifest."""
 
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
         self.dictionary = Dictionary(base64.b64decode(options.get("dictionary", "")))
+        self.tokenizer = options.get("tokenizer")
         self.file_bytes = int(options.get("fileBytes", 512 << 20))
 
+    def _rows(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+        if self.tokenizer:
+            for keys, ids in encode_batch(batch, self.tokenizer):
+                yield from zip(keys.to_pylist(), ids)
+        else:
+            yield from zip(batch.column(0).to_pylist(), (ids.as_py() for ids in batch.column(1)))
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, folder = pafs.FileSystem.from_uri(self.path)
         store.create_dir(folder, recursive=True)
@@ -110,12 +120,12 @@ class TokenWriter(DataSourceArrowWriter):
             files.append((name, len(index), sum(row[3] for row in index)))
 
         for batch in iterator:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            for doc_id, ids in self._rows(batch):
                 if stream is None:
                     name, index = f"{uuid.uuid4().hex}.tokens", []
                     stream = store.open_output_stream(f"{folder}/{name}", compression=None)
-                packed = packer.compress(ids.as_py())
-                index.append((doc_id, stream.tell(), len(packed), len(ids.as_buffer()) // 4))
+                packed = packer.compress(ids)
+                index.append((doc_id, stream.tell(), len(packed), len(ids) // 4))
                 stream.write(packed)
                 if stream.tell() >= self.file_bytes:
                     finish()
@@ -211,11 +221,15 @@ class TokenDataSource(DataSource):
         return TokenWriter(self.options)
 
 
-def write_token_files(ids: DataFrame, path: str, dictionary: Dictionary) -> None:
-    """Write rows of ``doc_id`` and ``ids``, which must be sorted by ``doc_id`` over all partitions."""
-    ids.sparkSession.dataSource.register(TokenDataSource)
-    packed = base64.b64encode(dictionary.data).decode()
-    ids.select(F.col("doc_id").cast("long"), "ids").write.format("token_files").option("dictionary", packed).mode("append").save(path)
+def write_token_files(rows: DataFrame, path: str, dictionary: Dictionary, tokenizer: str | None = None) -> None:
+    """Write rows of ``doc_id`` and ``ids``, which must be sorted by ``doc_id`` over all partitions.
+
+    With the path of a ``tokenizer``, rows hold ``text`` instead, which is encoded as it is written."""
+    rows.sparkSession.dataSource.register(TokenDataSource)
+    writer = rows.select(F.col("doc_id").cast("long"), "text" if tokenizer else "ids").write.format("token_files").mode("append")
+    if tokenizer:
+        writer = writer.option("tokenizer", tokenizer)
+    writer.option("dictionary", base64.b64encode(dictionary.data).decode()).save(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

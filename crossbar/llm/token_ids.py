@@ -17,12 +17,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters handled at once, and distinct words that a worker keeps.
-WINDOW = 2_000_000
-MOST_WORDS = 250_000
+WINDOW = 1_000_000
+MOST_WORDS = 200_000
 
 # Between two words given to the library; it stands for no character of a Latin text.
 _MARK = "\ue000"
@@ -154,18 +153,23 @@ def _encoded(texts: list[str], path: str) -> Iterator[bytes]:
     yield from encoder(path).encode(group)
 
 
+def encode_batch(batch: pa.RecordBatch, path: str, end_id: int | None = 0) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids of a batch's first column with the token ids of its second, some rows at a time."""
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
+    for part in (batch.slice(low, 1000) for low in range(0, batch.num_rows, 1000)):
+        texts = [text or "" for text in part.column(1).to_pylist()]
+        yield part.column(0), [found + end for found in _encoded(texts, path)]
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int | None = 0) -> DataFrame:
     """``id_col`` and ``ids``: the whole text's token ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level tokenizer's file, known to every executor; no special
     tokens are added but ``end_id`` after each text. A null text counts as empty. Rows keep their order
     within a partition; repeated rows stay; other columns are ignored."""
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(low, 2000) for b in batches for low in range(0, b.num_rows, 2000)):
-            ids = [found + end for found in _encoded(part.column(1).to_pylist(), tokenizer)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], [id_col, "ids"])
+        for keys, ids in (part for batch in batches for part in encode_batch(batch, tokenizer, end_id)):
+            yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], [id_col, "ids"])
 
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, f"`{id_col}` {dict(docs.dtypes)[id_col]}, ids binary")
+    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {dict(docs.dtypes)[id_col]}, ids binary")
