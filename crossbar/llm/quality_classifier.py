@@ -7,6 +7,7 @@ good ones' share is taken off, with the share of good documents among them estim
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -145,7 +146,18 @@ def fit_model(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = text_features(batch.column("text"))
-        yield pa.record_batch({"trusted": batch.column("trusted"), "features": pa.array([r.tobytes() for r in rows], pa.binary())})
+        features = pa.array([r.tobytes() for r in rows], pa.binary())
+        yield pa.record_batch({"trusted": batch.column("trusted"), "doc_id": batch.column("doc_id"), "features": features})
+
+
+def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from all rows of a partition."""
+    found: dict[bool, list[bytes]] = {True: [], False: []}
+    for batch in batches:
+        for trusted, features in zip(batch.column("trusted").to_pylist(), batch.column("features").to_pylist()):
+            found[trusted].append(features)
+    arrays = [np.frombuffer(b"".join(found.pop(kind)), dtype=np.float32).reshape(-1, N_FEATURES) for kind in (True, False)]
+    yield pa.record_batch({"model": pa.array([pickle.dumps(fit_model(*arrays))], pa.binary())})
 
 
 def train_quality_model(
@@ -163,14 +175,17 @@ def train_quality_model(
         share = int(1_000_000 * min(1.0, max_rows / max(1, rows.count())))
         return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share)
 
-    positive = some(ids, 1).join(texts, "doc_id").select(F.lit(True).alias("trusted"), "text")
-    unlabelled = some(texts, 2).select(F.lit(False).alias("trusted"), "text")
+    positive = some(ids, 1).join(texts, "doc_id").select(F.lit(True).alias("trusted"), "doc_id", "text")
+    unlabelled = some(texts, 2).select(F.lit(False).alias("trusted"), "doc_id", "text")
+    # Features are taken where the texts are; one task then fits the bounded sample.
     rows = [
-        part.limit(2 * max_rows).mapInArrow(_features_of, "trusted boolean, features binary").toArrow().column("features").combine_chunks()
+        part.mapInArrow(_features_of, "trusted boolean, doc_id long, features binary").limit(2 * max_rows)
         for part in (positive, unlabelled)
     ]
-    features = [np.frombuffer(b"".join(r.to_pylist()), dtype=np.float32).reshape(-1, N_FEATURES) for r in rows]
-    return fit_model(*features)
+    sample = rows[0].unionByName(rows[1]).repartition(1).sortWithinPartitions("trusted", "doc_id", "features")
+    found = sample.mapInArrow(_fit_rows, "model binary").collect()
+    none = np.zeros((0, N_FEATURES), dtype=np.float32)
+    return pickle.loads(found[0]["model"]) if found else fit_model(none, none)
 
 
 def score_quality(

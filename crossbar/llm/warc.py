@@ -64,11 +64,12 @@ def _fields(block: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines) if k}
 
 
-def read_records(stream, wanted, with_payload: bool) -> Iterator[tuple]:
+def read_records(stream, wanted, with_payload: bool, check: bool = False) -> Iterator[tuple]:
     """Records of one archive as rows of ``SCHEMA``.
 
     ``wanted`` judges a record by its header columns. Bodies of other records, and payloads that
-    aren't asked for, are passed over without being kept.
+    aren't asked for, are passed over without being kept. With ``check``, payloads are read, and size
+    and digest are those of the bytes found; only revisits, which hold no payload, state those of their headers.
     """
     packed = b""
     while True:
@@ -87,7 +88,7 @@ def read_records(stream, wanted, with_payload: bool) -> Iterator[tuple]:
                     row = {c: _bare(fields.get(h)) for c, h in HEADERS.items()}
                     keep = wanted(row)
                     data = head[at + 4 :]
-            if keep and fields is not None and (with_payload or sum(map(len, body)) < 1 << 16):
+            if keep and fields is not None and (with_payload or check or sum(map(len, body)) < 1 << 16):
                 body.append(data)
             if not packed and not member.eof:
                 raise ValueError("an archive ends inside a record")
@@ -99,6 +100,8 @@ def read_records(stream, wanted, with_payload: bool) -> Iterator[tuple]:
             payload = payload if is_http else whole
             has_payload = with_payload and row["record_type"] != "revisit"
             sha = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+            if check and row["record_type"] != "revisit":
+                sha, size = digest(payload), len(payload)
             yield (*row.values(), sha, size, _bare(fields.get("warc-refers-to")), payload if has_payload else None)
 
 
@@ -111,6 +114,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
         self.with_payload = options.get("payload", "true").lower() == "true"
+        self.check = options.get("check", "false").lower() == "true"
         self.partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self.equal: dict[str, set] = {}
 
@@ -152,7 +156,7 @@ class WarcReader(DataSourceReader):
 
         for path in partition.files if partition else ():
             with store.open_input_stream(path, compression=None) as stream:
-                yield from read_records(stream, wanted, self.with_payload)
+                yield from read_records(stream, wanted, self.with_payload, self.check)
 
 
 @dataclass
@@ -244,12 +248,15 @@ def page_records(pages: DataFrame, smallest_revisit: int = 0, id_col: str = "pag
         F.col(url_col).alias("target_uri"),
         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("sha", F.sha1("payload"))
-    keys = rows.where(F.length("payload") >= smallest_revisit).select("page_id", "sha")
+    # Repeated payloads are found on ids and digests alone. Whole pages meet them, and copies of
+    # their own row, under one key, so they move once.
+    rows = rows.withColumn("key", F.concat_ws(" ", "sha", F.col("page_id").cast("string")))
+    keys = rows.where(F.length("payload") >= smallest_revisit).select("page_id", "sha", "key")
     firsts = keys.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = keys.distinct().join(firsts, "sha").select(F.col("page_id").alias("_id"), F.col("sha").alias("_sha"), "first")
-    joined = rows.join(found, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")), "left")
-    copy = F.row_number().over(Window.partitionBy("page_id", "sha").orderBy("target_uri"))
-    revisit = F.col("_sha").isNotNull() & (~F.col("page_id").eqNullSafe(F.col("first")) | (F.col("copy") > 1))
+    found = keys.distinct().join(firsts, "sha").select("key", "first", F.lit(True).alias("repeated"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("target_uri"))
+    joined = rows.join(found, "key", "left")
+    revisit = F.col("repeated").isNotNull() & (~F.col("page_id").eqNullSafe(F.col("first")) | (F.col("copy") > 1))
 
     def urn(name: str) -> Column:
         return F.concat(F.lit("urn:page:"), F.coalesce(F.col(name).cast("string"), F.lit("none")))
@@ -269,8 +276,10 @@ def write_archives(records: DataFrame, path: str) -> None:
     records.write.format("warc").mode("append").save(path)
 
 
-def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """Records of all archives in a folder; without ``payload`` bodies are passed over."""
+def read_archives(spark: SparkSession, path: str, payload: bool = True, check: bool = False) -> DataFrame:
+    """Records of all archives in a folder; without ``payload`` bodies are passed over.
+
+    With ``check``, sizes and digests are taken from the payloads themselves, returned or not."""
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").option("payload", str(payload).lower()).option("check", str(check).lower()).load(path)
