@@ -60,38 +60,56 @@ def _ends(roles: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pa.array(opening, pa.string()).take(encoded.indices), pa.array(ending, pa.string()).take(encoded.indices)
 
 
+def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turns in runs that end between conversations; only one with over ``max_bytes`` of text goes over several runs."""
+    held = None
+    for part in (b.slice(low, 2000) for b in batches for low in range(0, b.num_rows, 2000)):
+        if held is not None:
+            part = pa.Table.from_batches([held, part]).combine_chunks().to_batches()[0]
+        ids = part.column("conv_id").to_pylist()
+        first = len(ids) - 1
+        while first and ids[first - 1] == ids[-1]:
+            first -= 1
+        open_text = part.column("text").slice(first)
+        if (pc.sum(pc.binary_length(open_text)).as_py() or 0) > max_bytes:
+            first = len(ids)
+        if first:
+            yield part.slice(0, first)
+        held = part.slice(first) if first < len(ids) else None
+    if held is not None:
+        yield held
+
+
 def _formatted(max_bytes: int):
     names = ["conv_id", "piece", "formatted", "loss_starts", "loss_ends"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest, piece = object(), 0
-        for whole in batches:
-            for low in range(0, whole.num_rows, 2000):
-                batch = whole.slice(low, 2000)
-                roles = pc.fill_null(batch.column("role"), "")
-                texts = escape(pc.fill_null(batch.column("text"), ""))
-                opening, ending = _ends(roles)
-                out, begins = assemble([opening, texts, ending])
-                starts = begins[:-1].reshape(-1, 3)
-                turn_at = np.append(starts[:, 0], len(out))
-                learned = pc.equal(roles, "assistant").to_numpy(zero_copy_only=False)
-                ids = batch.column("conv_id").to_pylist()
-                rows: list[tuple] = []
-                first = 0
-                while first < len(ids):
-                    last = first + 1
-                    while last < len(ids) and ids[last] == ids[first] and turn_at[last + 1] - turn_at[first] <= max_bytes:
-                        last += 1
-                    piece = piece + 1 if ids[first] == latest else 0
-                    latest = ids[first]
-                    own = np.flatnonzero(learned[first:last]) + first
-                    base = turn_at[first]
-                    rows.append((latest, piece, out[base : turn_at[last]].tobytes(), (starts[own, 1] - base).tolist(), (starts[own, 2] - base).tolist()))
-                    first = last
-                types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                columns[2] = columns[2].cast(pa.string())
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        for batch in _runs(batches, max_bytes):
+            roles = pc.fill_null(batch.column("role"), "")
+            texts = escape(pc.fill_null(batch.column("text"), ""))
+            opening, ending = _ends(roles)
+            out, begins = assemble([opening, texts, ending])
+            starts = begins[:-1].reshape(-1, 3)
+            turn_at = np.append(starts[:, 0], len(out))
+            learned = pc.equal(roles, "assistant").to_numpy(zero_copy_only=False)
+            ids = batch.column("conv_id").to_pylist()
+            rows: list[tuple] = []
+            first = 0
+            while first < len(ids):
+                last = first + 1
+                while last < len(ids) and ids[last] == ids[first] and turn_at[last + 1] - turn_at[first] <= max_bytes:
+                    last += 1
+                piece = piece + 1 if ids[first] == latest else 0
+                latest = ids[first]
+                own = np.flatnonzero(learned[first:last]) + first
+                base = turn_at[first]
+                rows.append((latest, piece, out[base : turn_at[last]].tobytes(), (starts[own, 1] - base).tolist(), (starts[own, 2] - base).tolist()))
+                first = last
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            columns[2] = columns[2].cast(pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 

@@ -37,7 +37,9 @@ PURPOSES = (
     r"share|social|related|recommend|tags|author-box",
 )
 _PURPOSES = [re.compile(p) for p in PURPOSES]
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# Attributes end as browsers end them: a quote counts only at the start of a value, and one that is never closed is part of it.
+_ATTRIBUTES = r"""(?>(?:[\s/]+|[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)*)"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LABEL = re.compile(r'data-content="([01])"')
 _ENDS_P = frozenset({"p", "div", "ul", "ol", "li", "h1", "h2", "h3", "h4", "h5", "h6", "table", "blockquote", "section", "article", "aside", "header", "footer", "nav", "form", "pre", "hr", "figure", "main"})

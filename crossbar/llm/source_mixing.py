@@ -2,8 +2,8 @@
 
 Every document of a source is expected in the mix equally often: the source's target size
 divided by its size. Adding these expectations up along the source, from one random offset,
-a document is taken once for every whole number its step crosses. Documents lie in order
-of size, so the words taken stay within about one long document of the target.
+a document is taken once for every whole number its step crosses. Documents lie in the order of a
+hash, and of ``OFFSETS`` evenly spread offsets each source has the one whose words come nearest to its target.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLOTS = 256
+from crossbar.operators.keyed import join_on_keys
+
+OFFSETS = 64
+_SLOTS = 1 << 14
 
 
 def count_words(text: Column) -> Column:
@@ -61,49 +64,47 @@ def mix_sources(
     added, replacing older columns of these names. Null sources form one source. Null and empty texts have
     size 0. Reruns give the same result, whatever the order of rows; equal rows share their copies in any order.
 
-    A document's place in its source comes from counts per size and hash slot, so no source,
+    A document's place in its source comes from counts per hash slot, so no source,
     however large, has to be sorted in one task.
     """
     added = ["mix_size", "mix_source_size", "mix_target", "mix_copies"]
-    sized = docs.drop(*added).withColumn("mix_size", count_words(F.col(text_col)))
     slot = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(_SLOTS))
-    counts = (
-        sized.groupBy(F.col(source_col).alias("source"), F.col("mix_size").alias("size"), slot.alias("slot"))
-        .agg(F.count("*").alias("n"))
-    )
-    sizes = counts.groupBy("source", "size").agg(F.sum("n").alias("of_size"))
-    before = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
-    smaller = sizes.withColumn("smaller", F.coalesce(F.sum("of_size").over(before), F.lit(0)))
-    within = Window.partitionBy("source", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("of_size")).alias("source_size"))
-    targets = source_targets(totals, weights, share, most)
-    s, t = smaller.alias("s"), targets.alias("t")
-    starts = (
-        counts.withColumn("earlier", F.coalesce(F.sum("n").over(within), F.lit(0)))
-        .alias("c")
-        .join(s, F.col("c.source").eqNullSafe(F.col("s.source")) & (F.col("c.size") == F.col("s.size")))
-        .join(t, F.col("c.source").eqNullSafe(F.col("t.source")))
-        .select(
-            F.col("c.source").alias("_source"),
-            F.col("c.size").alias("_size"),
-            F.col("slot").alias("_slot"),
-            (F.col("smaller") + F.col("earlier")).alias("_first"),
-            F.col("source_size").alias("mix_source_size"),
-            F.col("target").alias("mix_target"),
-        )
+    sized = docs.drop(*added).withColumns({"mix_size": count_words(F.col(text_col)), "_mix_slot": slot})
+    counts = sized.groupBy(F.col(source_col).alias("source"), F.col("_mix_slot").alias("slot")).agg(
+        F.count("*").alias("n"), F.sum("mix_size").alias("words")
     )
-    joined = sized.withColumn("_own_slot", slot).join(
-        starts,
-        F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("mix_size") == F.col("_size")) & (F.col("_own_slot") == F.col("_slot")),
+    before = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    targets = source_targets(counts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
+    starts = join_on_keys(
+        counts.select("source", "slot", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_mix_first")),
+        targets.withColumn("_mix_rate", rate),
+        ["source"],
+    ).withColumnsRenamed({"source": "_mix_source", "slot": "_mix_at", "source_size": "mix_source_size", "target": "mix_target"})
+
+    own = Window.partitionBy("_mix_source", "_mix_at").orderBy(F.xxhash64(F.col(id_col), F.lit(seed + 1)), F.col(id_col), F.xxhash64(text_col))
+
+    def placed(rows: DataFrame, found: DataFrame) -> DataFrame:
+        same = F.col(source_col).eqNullSafe(F.col("_mix_source")) & (F.col("_mix_slot") == F.col("_mix_at"))
+        return rows.join(found, same).withColumn("_mix_place", F.col("_mix_first") + F.row_number().over(own))
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor(F.col("_mix_rate") * F.col("_mix_place") + offset) - F.floor(F.col("_mix_rate") * (F.col("_mix_place") - 1) + offset)
+        return F.least(crossed, F.ceil("_mix_rate"))
+
+    # What each offset would take, from sizes alone.
+    first = F.pmod(F.xxhash64("_mix_source", F.lit(seed + 2)), F.lit(1 << 20)) / (1 << 20) / OFFSETS
+    tried = [first + k / OFFSETS for k in range(OFFSETS)]
+    sizes = placed(sized.select(*dict.fromkeys([id_col, text_col, source_col, "mix_size", "_mix_slot"])), starts)
+    taken = sizes.groupBy("_mix_source").agg(
+        F.first("mix_target").alias("target"), *[F.sum(F.col("mix_size") * copies(o)).alias(f"taken_{k}") for k, o in enumerate(tried)]
     )
-    own = Window.partitionBy("_source", "_size", "_slot").orderBy(F.xxhash64(F.col(id_col), F.lit(seed + 1)), F.col(id_col), F.xxhash64(text_col))
-    rate = F.when(F.col("mix_source_size") > 0, F.least(F.col("mix_target") / F.col("mix_source_size"), F.lit(float(most)))).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed + 2)), F.lit(1 << 20)) / (1 << 20)
-    place = F.col("_first") + F.row_number().over(own)
-    copies = F.floor(rate * place + offset) - F.floor(rate * (place - 1) + offset)
-    return joined.withColumn("mix_copies", F.least(copies, F.ceil(rate)).cast("int")).drop("_own_slot", "_source", "_size", "_slot", "_first")
+    misses = F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")), o.alias("offset")) for k, o in enumerate(tried)])
+    offsets = taken.select("_mix_source", F.array_min(misses)["offset"].alias("_mix_offset"))
+    mixed = placed(sized, join_on_keys(starts, offsets, ["_mix_source"])).withColumn("mix_copies", copies(F.col("_mix_offset")).cast("int"))
+    return mixed.select(*[c for c in docs.columns if c not in added], *added)
 
 
 def take_mix(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix_sources`` as often as it is taken, numbered by ``copy`` from 1."""
-    return mixed.where("mix_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    """The mix itself: each row of ``mix_sources`` as often as it is taken, numbered by ``mix_copy`` from 1."""
+    return mixed.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))

@@ -70,3 +70,25 @@ def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", None, "x"), (None, None, "<article><p>Text of it</p></article>", "y")], "page_id long, url string, html string, text string")
     found = main_text.extract_main_text(pages, main_text.train_content_model()).collect()
     assert sorted((r["page_id"] or 0, r["text"], r["n_chars"]) for r in found) == [(0, "Text of it", 10), (1, "", 0), (1, "", 0)]
+
+
+def test_conversations_stay_whole_across_batches(spark):
+    turns = [(c, t, "user" if t % 2 == 0 else "assistant", f"{c}:{t}") for c in range(40) for t in range(300)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1100")
+        rows = chat_format.format_conversations(df).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)
+    assert sorted((r["conv_id"], r["piece"]) for r in rows) == [(c, 0) for c in range(40)]
+    assert all(len(chat_format.read_turns(r["formatted"])) == 300 for r in rows)
+
+
+def test_stray_quotes_end_no_text():
+    page = """<article><p>One <img alt="5" tall"> two <a title=it's href=/x>three</a> <b class='x"y' id="a>b">four</b>
+    <i title="never closed>five</i> six</p></article>"""
+    elements = main_text.Elements()
+    elements.parse(page)
+    text = " ".join(" ".join(t for _, t in elements.pieces if t).split())
+    assert text == "One two three four five six"
