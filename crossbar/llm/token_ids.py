@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters handled at once, and distinct words that a worker keeps.
-WINDOW = 1_000_000
-MOST_WORDS = 200_000
+WINDOW = 4_000_000
+MOST_WORDS = 400_000
 
 # Between two words given to the library; it stands for no character of a Latin text.
 _MARK = "\ue000"
@@ -156,7 +156,7 @@ def _encoded(texts: list[str], path: str) -> Iterator[bytes]:
 def encode_batch(batch: pa.RecordBatch, path: str, end_id: int | None = 0) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids of a batch's first column with the token ids of its second, some rows at a time."""
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
-    for part in (batch.slice(low, 1000) for low in range(0, batch.num_rows, 1000)):
+    for part in (batch.slice(low, 2000) for low in range(0, batch.num_rows, 2000)):
         texts = [text or "" for text in part.column(1).to_pylist()]
         yield part.column(0), [found + end for found in _encoded(texts, path)]
 
