@@ -3,15 +3,18 @@
 Two documents link when their sets of five-word shingles have a Jaccard similarity
 of at least 0.8. Shingles are put in one order for all documents, rarest first. Two
 similar documents then share several shingles near the front of their lists, so only
-those prefixes are shuffled. Documents whose prefixes share too little with any other
-drop out; those left form small families, inside which sizes, positions and at last the
-full sets are compared, once per pair.
+those prefixes are shuffled, each set's once. Sets that share prefix shingles with others of
+near size form families; those that share too few drop out. Within a family, sets are joined
+on their prefix shingles. Pairs whose sizes, positions of shared shingles or rest of the
+lists rule out enough common shingles are dropped, and the others are verified once. Sets already
+known to be in one group aren't compared again, so a group of copies costs no square of its size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,9 @@ _LOW = np.uint64((1 << _HASH_BITS) - 1)
 _BLOCK = 1 << 16
 _KEY_SLOTS, _BITMAP_BITS = 1 << 24, 1 << 15
 _FULL_BLOCK = 1_000_000  # parts into which a block is divided when levels are laid out
+_LEVEL_BITS = 8
+_MANY_COPIES = 10_000  # a set with more than this part of all rows sends its prefix only once
+_PROBES = 7  # places at which the rests of two lists are cut to bound what they share
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -67,6 +73,16 @@ def _shared_prefix(sizes: np.ndarray) -> np.ndarray:
     return sizes // 20 + 1
 
 
+def _level_base(percent: int) -> float:
+    """Sizes are grouped into levels so wide that similar sets lie at most one level apart."""
+    return math.log(100 / percent * 1.0001)
+
+
+def _times_seen(hashes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How many documents hold each shingle, or one that shares its slot."""
+    return seen[(hashes % np.uint64(len(seen))).astype(np.int64)]
+
+
 def _describe(size: int, slots: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, dtype=np.int64)
@@ -115,22 +131,32 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": pa.array(list(sums), pa.int32()), "counts": pa.array(clipped, pa.binary())})
 
 
-def _prefixes(size: int, percent: int, frequency):
+def _prefixes(size: int, percent: int, frequency, copied):
+    """Prefix shingles of each set. The low bits of ``token`` hold the level of the set's size."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = frequency.value
+        seen, speakers = frequency.value, dict(copied.value)
+        heavy = np.array(sorted(speakers), dtype=np.int64)
         for batch in batches:
-            for _, _, hashes, begins in shingle_sets(batch.column("text"), size):
-                sizes = np.diff(begins)
+            ids = batch.column("doc_id")
+            for first, _, hashes, begins in shingle_sets(batch.column("text"), size):
+                sizes, keys = np.diff(begins), _set_keys(hashes, begins)
+                speaks = sizes > 0
+                for row in np.flatnonzero(speaks & np.isin(keys, heavy)):
+                    key = int(keys[row])
+                    speaks[row] = key in speakers and speakers[key] == ids[first + int(row)].as_py()
+                    if speaks[row]:
+                        del speakers[key]
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                rank = seen[(hashes % np.uint64(len(seen))).astype(np.int64)]
-                order = np.lexsort((hashes, rank, owner))
+                order = np.lexsort((hashes, _times_seen(hashes, seen), owner))
                 length = np.minimum(sizes, sizes - _needed(sizes, percent) + _shared_prefix(sizes))
                 place = np.arange(len(hashes)) - begins[:-1][owner]
-                front = place < length[owner]
+                front = (place < length[owner]) & speaks[owner]
+                level = (np.log(np.maximum(sizes, 1)) / _level_base(percent)).astype(np.int64)
                 yield pa.record_batch(
                     {
-                        "token": pa.array(hashes[order][front].astype(np.int64)),
-                        "node": pa.array(_set_keys(hashes, begins)[owner[front]]),
+                        "token": pa.array(hashes[order][front].astype(np.int64) << _LEVEL_BITS | level[owner[front]]),
+                        "node": pa.array(keys[owner[front]]),
                     }
                 )
 
@@ -138,39 +164,41 @@ def _prefixes(size: int, percent: int, frequency):
 
 
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by token and node, keep tokens of several nodes, with the first of these nodes."""
-    token, hub, latest, told = None, None, None, False
+    """From rows sorted by token and node, keep shingles that several sets of near size hold, with the first of these sets.
+
+    A run of one shingle ends where a level is missing: no set before the gap is similar to one after it.
+    """
+    latest_token, latest, hub, hub_token, told = None, None, None, None, False
     for batch in batches:
         tokens = batch.column("token").to_numpy()
         nodes = batch.column("node").to_numpy()
         if not len(tokens):
             continue
-        same = np.concatenate([[token == tokens[0]], tokens[1:] == tokens[:-1]])
-        again = same & np.concatenate([[latest == nodes[0]], nodes[1:] == nodes[:-1]])
+        before = np.concatenate([[tokens[0] if latest_token is None else latest_token], tokens[:-1]])
+        same = (tokens >> _LEVEL_BITS == before >> _LEVEL_BITS) & (tokens - before <= 1)
+        same[0] &= latest_token is not None
+        again = same & (np.concatenate([[nodes[0] if latest is None else latest], nodes[:-1]]) == nodes)
         begins = np.maximum.accumulate(np.where(same, -1, np.arange(len(tokens))))
         hubs = np.where(begins < 0, hub if hub is not None else 0, nodes[np.maximum(begins, 0)])
         more = same & ~again
-        out_token, out_node, out_hub = [tokens[more]], [nodes[more]], [hubs[more]]
         first = np.unique(begins[more])
-        for where in (first[first >= 0],):
-            out_token.append(tokens[where])
-            out_node.append(nodes[where])
-            out_hub.append(nodes[where])
+        first = first[first >= 0]
+        out = [(tokens[more], nodes[more], hubs[more]), (tokens[first], nodes[first], nodes[first])]
         carried = bool((more & (begins < 0)).any())
         if carried and not told:
-            out_token.append(np.array([token]))
-            out_node.append(np.array([hub]))
-            out_hub.append(np.array([hub]))
+            out.append((np.array([hub_token]), np.array([hub]), np.array([hub])))
         told = (told or carried) if begins[-1] < 0 else bool((more & (begins == begins[-1])).any())
-        token, hub, latest = tokens[-1], hubs[-1], nodes[-1]
-        names = ("token", "node", "hub")
-        yield pa.record_batch({k: pa.array(np.concatenate(v).astype(np.int64)) for k, v in zip(names, (out_token, out_node, out_hub), strict=True)})
+        if begins[-1] >= 0:
+            hub, hub_token = nodes[begins[-1]], tokens[begins[-1]]
+        latest_token, latest = tokens[-1], nodes[-1]
+        columns = [np.concatenate(parts).astype(np.int64) for parts in zip(*out, strict=True)]
+        yield pa.record_batch(dict(zip(("token", "node", "hub"), columns, strict=True)))
 
 
 def _by_token(rows: DataFrame) -> DataFrame:
     return (
         rows.select("token", "node")
-        .repartition("token")
+        .repartition(F.shiftright("token", _LEVEL_BITS))
         .sortWithinPartitions("token", "node")
         .mapInArrow(_shared_tokens, "token long, node long, hub long")
     )
@@ -202,11 +230,10 @@ def _only_slots(slots):
 def _placed(members: DataFrame, percent: int, block_documents: int, block_shingles: int) -> DataFrame:
     """Cut families into blocks by set size, and say which blocks each set has to meet.
 
-    Sizes are grouped into levels so wide that similar sets lie at most one level apart. The
-    levels of a family, smallest first, fill its blocks one after the other, so a set
+    The levels of a family, smallest first, fill its blocks one after the other, so a set
     meets only the blocks from ``first`` to ``last``. A family that fits one task is one block.
     """
-    level = F.floor(F.log("n_shingles") / math.log(100 / percent * 1.0001))
+    level = F.floor(F.log("n_shingles") / _level_base(percent))
     fill = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / block_shingles)
     levels = members.groupBy("family", level.alias("level")).agg(
         F.ceil(fill * _FULL_BLOCK).alias("fill"), F.count("*").alias("n"), F.sum("n_shingles").alias("total")
@@ -234,8 +261,59 @@ def _placed(members: DataFrame, percent: int, block_documents: int, block_shingl
     )
 
 
-def _links(size: int, percent: int):
-    """Compare the sets of one block of a family with those of another, or with each other."""
+@dataclass
+class _Lists:
+    """Shingle lists of several sets, rarest first. ``keys`` holds set number * ``width`` + shingle number, ascending."""
+
+    keys: np.ndarray
+    width: int
+    sizes: np.ndarray
+    bounds: np.ndarray
+    percent: int
+
+    def of(self, one: int) -> np.ndarray:
+        return self.keys[self.bounds[one] : self.bounds[one + 1]] - one * self.width
+
+    def needed(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The fewest common shingles that make set ``one`` similar to each of ``others``."""
+        return -(-self.percent * (self.sizes[one] + self.sizes[others]) // (100 + self.percent))
+
+    def may_link(self, one: int, others: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Candidates left by the length, positional and suffix filters.
+
+        Each row is a shingle that the prefixes of ``one`` and of a set in ``others`` share, with its
+        position in both lists.
+        """
+        size = self.sizes[one]
+        near = 100 * np.minimum(size, self.sizes[others]) >= self.percent * np.maximum(size, self.sizes[others])
+        order = np.lexsort((mine[near], others[near]))
+        others, mine, theirs = others[near][order], mine[near][order], theirs[near][order]
+        last = np.flatnonzero(np.diff(others, append=-1))
+        shared = np.diff(last, prepend=-1)
+        others, mine, theirs = others[last], mine[last] + 1, theirs[last] + 1
+        needed = self.needed(one, others) - shared
+        left = np.minimum(size - mine, self.sizes[others] - theirs) >= needed
+        others, mine, theirs, needed = others[left], mine[left], theirs[left], needed[left]
+        # Behind the last common prefix shingle, cut both lists at the same shingles: only like parts can share any.
+        listed = np.append(self.of(one), self.width)
+        start, rest, most = mine, size - mine, np.zeros(len(others), dtype=np.int64)
+        for probe in range(1, _PROBES + 2):
+            cut = start + rest * probe // (_PROBES + 1)
+            other_cut = np.searchsorted(self.keys, others * self.width + listed[cut]) - self.bounds[others]
+            most += np.minimum(cut - mine, other_cut - theirs)
+            mine, theirs = cut, other_cut
+        return others[most >= needed]
+
+    def similar(self, one: int, others: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are similar to ``one``, by their full lists."""
+        marked[self.of(one)] = True
+        common = np.array([marked[self.of(other)].sum() for other in others.tolist()], dtype=np.int64)
+        marked[self.of(one)] = False
+        return others[common >= self.needed(one, others)]
+
+
+def _links(size: int, percent: int, frequency):
+    """Join the sets of one block of a family with those of another, or with each other, on prefix shingles."""
 
     def run(table: pa.Table) -> pa.Table:
         nodes, sides = table.column("node").to_numpy(), table.column("side").to_numpy()
@@ -243,33 +321,38 @@ def _links(size: int, percent: int):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         _, keep = np.unique(np.stack([nodes, sides]), axis=1, return_index=True)
         nodes, sides = nodes[keep], sides[keep]
-        texts = table.column("text").combine_chunks().take(pa.array(keep))
         sets, sizes = [], []
-        for _, _, hashes, begins in shingle_sets(texts, size):
+        for _, _, hashes, begins in shingle_sets(table.column("text").combine_chunks().take(pa.array(keep)), size):
             sets.append(hashes)
             sizes.append(np.diff(begins))
         sizes = np.concatenate(sizes)
-        owner = np.repeat(np.arange(len(nodes)), sizes)
         distinct, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+        number = np.empty(len(distinct), dtype=np.int64)
+        number[np.lexsort((distinct, _times_seen(distinct, frequency.value)))] = np.arange(len(distinct))
+        owner = np.repeat(np.arange(len(nodes)), sizes)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
+        lists = _Lists(np.sort(owner * len(distinct) + number[tokens]), len(distinct), sizes, bounds, percent)
+
         across = sides.max() > sides.min()
-        right = sides[owner] == sides.max()
-        order = np.argsort(tokens[right], kind="stable")
-        holders = owner[right][order]
-        lists = np.searchsorted(tokens[right][order], np.arange(len(distinct) + 1))
-        group = np.arange(len(nodes))
-        found = []
+        place = np.arange(len(owner)) - bounds[owner]
+        prefix = sizes - _needed(sizes, percent) + 1
+        offered = np.flatnonzero((place < prefix[owner]) & (sides[owner] == sides.max()))
+        token = lists.keys[offered] - owner[offered] * len(distinct)
+        order = np.argsort(token, kind="stable")
+        holders, places = owner[offered][order], place[offered][order]
+        begin_of = np.searchsorted(token[order], np.arange(len(distinct) + 1))
+        group, marked, found = np.arange(len(nodes)), np.zeros(len(distinct), dtype=bool), []
         for one in np.flatnonzero(sides == sides.min()):
-            mine = tokens[bounds[one] : bounds[one + 1]]
-            begin, length = lists[mine], lists[mine + 1] - lists[mine]
-            steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            common = np.bincount(holders[np.repeat(begin, length) + steps], minlength=len(nodes))
-            similar = (common > 0) & (100 * common >= percent * (sizes + sizes[one] - common))
-            similar &= sides == sides.max() if across else np.arange(len(nodes)) > one
-            for other in np.flatnonzero(similar & (group != group[one])):
-                if group[other] != group[one]:
-                    group[group == group[other]] = group[one]
-                    found.append((nodes[one], nodes[other]))
+            mine = lists.of(one)[: prefix[one]]
+            begin, length = begin_of[mine], begin_of[mine + 1] - begin_of[mine]
+            at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+            new = (group[holders[at]] != group[one]) & (across | (holders[at] > one))
+            at, position = at[new], np.repeat(np.arange(len(mine)), length)[new]
+            if len(at):
+                for other in lists.similar(one, lists.may_link(one, holders[at], position, places[at]), marked):
+                    if group[other] != group[one]:
+                        group[group == group[other]] = group[one]
+                        found.append((nodes[one], nodes[other]))
             if (group == group[0]).all():
                 break
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
@@ -320,8 +403,12 @@ def similar_documents(
     sets = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("chosen"),
         F.first("n_shingles").alias("n_shingles"),
+        F.count("*").alias("n_copies"),
     )
-    fronts = texts.select("text").mapInArrow(_prefixes(shingle_words, percent, frequency), "token long, node long")
+    # At most _MANY_COPIES sets can have so many copies, so this list is small at any size of the input.
+    many = sets.where(F.col("n_copies") * _MANY_COPIES > rows.count()).where("n_copies > 1")
+    copied = spark.sparkContext.broadcast([(r["node"], r["doc_id"]) for r in many.select("node", "chosen.doc_id").collect()])
+    fronts = texts.select("doc_id", "text").mapInArrow(_prefixes(shingle_words, percent, frequency, copied), "token long, node long")
     shared = _by_token(fronts).checkpoint()
     smallest_partner = F.ceil(F.col("n_shingles") * percent / 100)
     enough = (
@@ -353,7 +440,7 @@ def similar_documents(
             "text",
         )
     )
-    links = compared.groupBy("family", "low", "high").applyInArrow(_links(shingle_words, percent), "a long, b long")
+    links = compared.groupBy("family", "low", "high").applyInArrow(_links(shingle_words, percent, frequency), "a long, b long")
     grouped = connected_components(links, "a", "b")
     named = sets.join(grouped, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), F.col("chosen.doc_id").alias("doc_id")
