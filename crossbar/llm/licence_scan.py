@@ -1,9 +1,9 @@
 """Find licence notices in documents, paragraph by paragraph.
 
-A logistic regression over word pairs and triples tells licence families apart. Its features
-are those of known notices, so a paragraph without any of them costs next to nothing. The share that the
-classifier gives to "unknown" is calibrated on notices it wasn't trained on, and a family only counts if the
-paragraph also matches one of its notices word for word to a good part. Line breaks and comment marks are no
+A logistic regression over word pairs and triples reads the whole paragraph and names its licence family, or
+"unknown". Its features are those of known notices, so a paragraph without any of them costs next to nothing. The
+probabilities are calibrated on paragraphs it wasn't trained on. The family it names counts if the paragraph also
+matches one of that family's notices word for word to a good part; then the classifier is asked for the next one. Line breaks and comment marks are no
 words, so a wrapped notice reads like one on a single line.
 """
 
@@ -25,41 +25,75 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is available under the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
         "Licensed under the GPLv3 license.",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
         "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     ),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1 or later.",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
         "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "AGPL-3.0": (
         "This program is licensed under the GNU Affero General Public License, version 3.",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "Mozilla Public License Version 2.0",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC license.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+    ),
     "CC0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
 }
 #: Sentences near the subject that name no known licence.
@@ -111,24 +145,37 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def labelled_paragraphs(n: int = 1500, seed: int = 3) -> tuple[list[str], list[int]]:
-    """Paragraphs to train from: notices, some shortened or inside other words, and text that is no known notice."""
+def labelled_paragraphs(n: int = 3000, seed: int = 3) -> tuple[list[str], list[int]]:
+    """Paragraphs to train from: notices with words missing, and text that is no known notice.
+
+    Around them stand other words and, as in any long paragraph, some word pairs that notices have too.
+    """
     random = np.random.default_rng(seed)
     families = list(NOTICES)
+    spoken = [x.split() for x in (*OTHER_SENTENCES, *(x for f in families for x in NOTICES[f] if "SPDX" not in x))]
+
+    def surroundings() -> str:
+        found = []
+        for size in random.integers(1, 9, random.integers(0, 9)):
+            sentence = spoken[random.integers(len(spoken))]
+            begin = int(random.integers(0, len(sentence) - 1))
+            found += ["w" * int(size), *(sentence[begin : begin + 2] if random.random() < 0.4 else [])]
+        return " ".join([*found, "w"])
+
+    long = [x for f in families for x in NOTICES[f] if len(x.split()) >= 8]  # a quarter of these names no licence
     texts, labels = [], []
     for i in range(n):
         label = i % (len(families) + 4)
-        around = [" ".join("w" * int(k) for k in random.integers(1, 9, random.integers(0, 6))) for _ in range(2)]
         if label < len(families):
             found = str(random.choice(NOTICES[families[label]])).split()
             kept = [w for w in found if random.random() > 0.04]
         else:
             label = len(families)
-            found = str(random.choice(OTHER_SENTENCES if i % 2 else [x for f in families for x in NOTICES[f]])).split()
+            found = str(random.choice(OTHER_SENTENCES if i % 2 else long)).split()
             size = len(found) if i % 2 else max(2, len(found) // 4)
             begin = int(random.integers(0, len(found) - size + 1))
             kept = found[begin : begin + size]
-        texts.append(" ".join([around[0], *kept, around[1]]))
+        texts.append(" ".join([surroundings(), *kept, surroundings()]))
         labels.append(label)
     return texts, labels
 
@@ -166,6 +213,8 @@ class _Matcher:
         self.sizes = self.notices.sum(axis=1)
         self.owners = [family for family, _ in model.notices]
         self.by_family = {f: self.notices[np.array(self.owners) == f].any(axis=0) for f in self.owners}
+        holders = sum(x.astype(int) for x in self.by_family.values())
+        self.only = {f: x & (holders == 1) for f, x in self.by_family.items()}
 
     def parts(self, found: Words, begins: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, float, float]]]]:
         """The parts of ``found``, which begin at the words ``begins``, that hold notices, and their families."""
@@ -185,22 +234,28 @@ class _Matcher:
                 yield int(numbers[k]), families
 
     def _families(self, there: np.ndarray, shares: np.ndarray) -> list[tuple[int, int, float, float]]:
-        """Every family that matches: family, notice, probability and overlap.
+        """The families that the classifier names and a notice confirms: family, notice, probability and overlap.
 
-        Notices of different families share much of their wording. Beside a family that matches better, another one
-        counts only if the words that the better one's notices lack are there too.
+        After each answer the classifier is asked again, without that family and the words that only its notices have.
+        Notices of different families share much of their wording. Beside a confirmed family, another one
+        counts only if the words that the confirmed one's notices lack are there too.
         """
         kept: list[tuple[int, int, float, float]] = []
-        for notice in np.lexsort((-self.sizes, -shares)):
-            family = self.owners[notice]
-            if shares[notice] < self.overlap:
+        left, asked = there.copy(), np.zeros(len(self.model.families), dtype=bool)
+        while not asked[:-1].all():
+            logits = self.model.logits(left[None].astype(float))
+            chances = _softmax(np.where(asked, -np.inf, logits))[0]
+            family = int(np.argmax(chances))
+            if self.model.families[family] == UNKNOWN or chances[family] < self.threshold:
                 break
-            own = [self.notices[notice] & ~self.by_family[other] for other, *_ in kept]
-            if any(family == other for other, *_ in kept) or any(there[x].sum() < max(1, self.overlap * x.sum()) for x in own):
-                continue
-            chance = float(_softmax(self.model.logits((there & self.notices[notice])[None].astype(float)))[0, family])
-            if chance >= self.threshold:
-                kept.append((family, int(notice), chance, float(shares[notice])))
+            asked[family] = True
+            matching = np.flatnonzero((np.array(self.owners) == family) & (shares >= self.overlap))
+            for notice in matching[np.lexsort((-self.sizes[matching], -shares[matching]))]:
+                own = [self.notices[notice] & ~self.by_family[other] for other, *_ in kept]
+                if all(there[x].sum() >= max(1, self.overlap * x.sum()) for x in own):
+                    kept.append((family, int(notice), float(chances[family]), float(shares[notice])))
+                    left &= ~self.only[family]
+                    break
         return kept
 
     def notices_in(self, found: Words) -> Iterator[tuple[int, int, int, float, float]]:
@@ -234,8 +289,8 @@ class _Matcher:
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``paragraph`` (number of the notice's first line, from 0), ``family``, ``probability``, ``overlap``.
 
-    Paragraphs end at lines without words; their lines are read as one text. Every family counts to whose notice the
-    classifier gives at least ``threshold`` and of which at least ``overlap`` of the word pairs and triples occur there.
+    Paragraphs end at lines without words; their lines are read as one text. Every family counts that the
+    classifier names with a probability of at least ``threshold`` and of one of whose notices at least ``overlap`` of the word pairs and triples occur there.
     A family has a row for each single line that holds its notice, or else one for the paragraph. Null and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
