@@ -7,22 +7,31 @@ it again, so no later failure repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossbar.config import scratch_dir
 from crossbar.llm import decontamination, jobs, ngram_join, quality_classifier, secret_scan, source_mixing
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until the documents have no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality_classifier.score_quality(docs, model, score_col="_quality")
-    return scored.where("_quality >= 0.5").select(*docs.columns)
+    score = _unused(docs, "_quality")
+    return quality_classifier.score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_key", F.xxhash64("text"))
+def _same_row(docs: DataFrame, others: DataFrame) -> Column:
+    """Whether a document has the id and text that ``others`` names by ``doc_id`` and ``text_key``."""
+    return docs["doc_id"].eqNullSafe(others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_key"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,28 +42,27 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         found.where("component is not null")
         .groupBy("component")
         .agg(F.min(place).alias("chosen"))
-        .select(F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_key").alias("_text"))
+        .select("chosen.doc_id", "chosen.text_key")
     )
-    rows = _keyed(docs)
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy(F.lit(1)))
-    kept = rows.where(~wordless).join(chosen, same, "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    copy = _unused(docs, "_copy")
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1)))
+    rows = docs.where(~wordless)
+    kept = rows.join(chosen, _same_row(rows, chosen), "left_semi").withColumn(copy, number).where(F.col(copy) == 1)
     return kept.select(*docs.columns).unionByName(docs.where(wordless))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     items = decontamination.split_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = decontamination.find_benchmark_items(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))
-    return _keyed(docs).join(leaks, same, "left_anti").select(*docs.columns)
+    leaks = decontamination.find_benchmark_items(docs, items).select("doc_id", "text_key").distinct()
+    return docs.join(leaks, _same_row(docs, leaks), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in the documents' texts; all documents stay."""
     masked = secret_scan.mask_secrets(docs, secret_scan.train_secret_model())
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
