@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 
 from crossbar.operators import calendar, disorder, moving
 from crossbar.streaming import replay, runner, signals
@@ -94,3 +95,14 @@ def test_append_mode_ignores_late_rows_for_closed_windows(spark, tmp_path):
     assert got[("B", 17)] == 30.0 and got[("B", 18)] == 30.0
     assert got[("B", 19)] == 50.0 and got[("B", 65)] == 50.0
     assert max(d for _, d in got) == 118  # the window ending on day 119 is still open
+
+
+@pytest.mark.parametrize("build", [signals.stateful_row_crossover])
+def test_many_series_share_a_few_states(spark, tmp_path, build):
+    df = spark.createDataFrame([(i, f"N{i % 300}", i, 1.0, 0) for i in range(900)], TICKS)
+    staged = replay.stage_deliveries(df, str(tmp_path))
+    staged.release()
+    writer = build(staged.stream(df.schema), ["name"]).writeStream.format("noop").outputMode("append")
+    query = writer.option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= signals.BUCKETS
