@@ -97,7 +97,7 @@ def test_append_mode_ignores_late_rows_for_closed_windows(spark, tmp_path):
     assert max(d for _, d in got) == 118  # the window ending on day 119 is still open
 
 
-@pytest.mark.parametrize("build", [signals.stateful_row_crossover])
+@pytest.mark.parametrize("build", [signals.stateful_row_crossover, signals.stream_drop_disorder])
 def test_many_series_share_a_few_states(spark, tmp_path, build):
     df = spark.createDataFrame([(i, f"N{i % 300}", i, 1.0, 0) for i in range(900)], TICKS)
     staged = replay.stage_deliveries(df, str(tmp_path))
