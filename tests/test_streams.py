@@ -106,3 +106,7 @@ def test_many_series_share_a_few_states(spark, tmp_path, build):
     query = writer.option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start()
     query.awaitTermination()
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= signals.BUCKETS
+
+
+def test_large_triggers_are_shared_by_tasks(spark):
+    assert [runner.state_partitions(spark, n) for n in (10, 50_001, 400_000)] == [1, 2, 8]
