@@ -24,7 +24,7 @@ from crossbar.config import hadoop_path, shuffle_partitions
 _RANK = "_delivery_rank"
 _PART = "_delivery_part"
 # Rows of one staged file; a larger delivery is split over several files.
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 50_000
 
 
 @dataclass

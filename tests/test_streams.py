@@ -110,3 +110,8 @@ def test_many_series_share_a_few_states(spark, tmp_path, build):
 
 def test_large_triggers_are_shared_by_tasks(spark):
     assert [runner.state_partitions(spark, n) for n in (10, 50_001, 400_000)] == [1, 2, 8]
+
+
+def test_large_deliveries_are_split_over_files(spark, tmp_path):
+    df = spark.range(120_000).selectExpr("id", "0L AS batch")
+    assert replay.stage_deliveries(df, str(tmp_path)).files_per_delivery == 3
