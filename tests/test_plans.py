@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from crossbar.plans import daily_signals, tick_signals
 
 
@@ -43,3 +45,9 @@ def test_snapshot_sweep_windows_rows_per_time_bucket(spark, small):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "_tot_" in lines[i + 1]
+
+
+@pytest.mark.parametrize("build", [daily_signals.window_collect])
+def test_window_lists_move_each_bar_once(spark, small, build):
+    plan = plan_of(build(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
