@@ -47,7 +47,7 @@ def test_snapshot_sweep_windows_rows_per_time_bucket(spark, small):
             assert "_tot_" in lines[i + 1]
 
 
-@pytest.mark.parametrize("build", [daily_signals.window_collect, daily_signals.array_mean])
+@pytest.mark.parametrize("build", [daily_signals.window_collect, daily_signals.array_mean, daily_signals.time_window_udf])
 def test_window_lists_move_each_bar_once(spark, small, build):
     plan = plan_of(build(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
