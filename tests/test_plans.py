@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crossbar.plans import daily_signals, tick_signals
+from crossbar.sources.tables import daily_ohlc
 
 
 def plan_of(df) -> str:
@@ -51,3 +52,8 @@ def test_snapshot_sweep_windows_rows_per_time_bucket(spark, small):
 def test_window_lists_move_each_bar_once(spark, small, build):
     plan = plan_of(build(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
+def test_changed_windows_are_summed_where_their_bars_are(spark, small):
+    changes = daily_signals.calendar_changes(daily_ohlc(spark, small, ["name", "date", "close", "batch"]))
+    assert plan_of(changes).count("Exchange hashpartitioning") == 2
