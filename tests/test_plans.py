@@ -57,3 +57,7 @@ def test_window_lists_move_each_bar_once(spark, small, build):
 def test_changed_windows_are_summed_where_their_bars_are(spark, small):
     changes = daily_signals.calendar_changes(daily_ohlc(spark, small, ["name", "date", "close", "batch"]))
     assert plan_of(changes).count("Exchange hashpartitioning") == 2
+
+
+def test_tick_bars_of_a_name_move_once(spark, small):
+    assert plan_of(tick_signals.crossover_snapshot_keyed(spark, small)).count("Exchange hashpartitioning") == 1
