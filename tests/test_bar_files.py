@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crossbar.sources import csv_files, synthetic
+from crossbar.streaming import bar_files as bar_file_streams
+from crossbar.streaming import runner
 
 LINES = "file_name string, line_no long, line string"
 
@@ -117,3 +120,16 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
                 assert per_task < len(lines) / 5
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+@pytest.mark.parametrize("work, most_jobs", [(bar_file_streams.scan_stream, 4)])
+def test_a_trigger_takes_few_jobs_and_tasks(spark, tmp_path, monkeypatch, work, most_jobs):
+    (tmp_path / "watched").mkdir()
+    (tmp_path / "watched" / "a.csv").write_text("Date,Open,High,Low,Close,Volume,Name\n1,1,1,1,1,1,A\n\n2,1,1,1,1,1,A\n")
+    queries, start = [], runner._start
+    monkeypatch.setattr(runner, "_start", lambda *args: queries.append(start(*args)) or queries[-1])
+    work(spark, str(tmp_path / "watched"), str(tmp_path / "progress"))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup(str(queries[0].runId))]
+    tasks = [tracker.getStageInfo(k).numTasks for job in jobs for k in job.stageIds]
+    assert len(jobs) <= most_jobs and max(tasks) == 1
