@@ -122,7 +122,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
 
 
-@pytest.mark.parametrize("work, most_jobs", [(bar_file_streams.scan_stream, 4), (bar_file_streams.trigger_report, 3)])
+@pytest.mark.parametrize("work, most_jobs", [(bar_file_streams.scan_stream, 4), (bar_file_streams.trigger_report, 3), (bar_file_streams.calendar_signals, 3)])
 def test_a_trigger_takes_few_jobs_and_tasks(spark, tmp_path, monkeypatch, work, most_jobs):
     (tmp_path / "watched").mkdir()
     (tmp_path / "watched" / "a.csv").write_text("Date,Open,High,Low,Close,Volume,Name\n1,1,1,1,1,1,A\n\n2,1,1,1,1,1,A\n")
