@@ -53,8 +53,8 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns one row per input row: ``doc_id``, the counts ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words`` of the whole text, ``base_failed`` (under 20 words, or
-    over 30% of them in repeated eight-word windows), ``kept_chars`` (characters of the lines that stay)
-    and ``kept``. A document is kept if it passes the base rules and loses at most
+    over 30% of them in repeated eight-word windows), ``kept``, ``kept_chars`` (characters of the lines
+    that stay) and ``clean_text``, the text without its bad lines; blank lines stay. A document is kept if it passes the base rules and loses at most
     ``max_lost_percent`` of its characters.
 
     Null texts count as empty and fail. Repeated rows are judged alike; other columns are not read.
@@ -66,6 +66,8 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
+    blank = r"^[\x20\x09-\x0D]*$"
+    split = split.withColumn("clean", F.filter(F.split("text", "\n"), lambda line: line.rlike(blank) | _line_stays(line, min_line_words)))
     counted = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -74,8 +76,9 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + F.length(line)).alias("line_chars"),
         F.aggregate(
-            F.filter("lines", lambda line: _line_stays(line, min_line_words)), F.lit(0).cast("long"), lambda n, line: n + F.length(line)
+            F.filter("clean", lambda line: ~line.rlike(blank)), F.lit(0).cast("long"), lambda n, line: n + F.length(line)
         ).alias("kept_chars"),
+        F.array_join("clean", "\n").alias("clean_text"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     # Hashes of 2, 4 and at last 8 words, each from two hashes of half as many.
@@ -111,4 +114,5 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         failed.alias("base_failed"),
         (~failed & (100 * lost <= max_lost_percent * F.col("line_chars"))).alias("kept"),
         "kept_chars",
+        "clean_text",
     )

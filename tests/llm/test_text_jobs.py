@@ -130,6 +130,12 @@ def test_bad_lines_are_removed_before_a_document_is_judged(spark):
     assert kept == {0: True, 1: True, 2: False}
 
 
+def test_cleaned_texts_lack_their_bad_lines(spark):
+    good = f"{prose(1, 25)}\n\n{prose(2, 25)}"
+    rows = line_rules.line_quality(_docs(spark, [good + "\nHome | News | More", good, None])).collect()
+    assert {r["doc_id"]: r["clean_text"] for r in rows} == {0: good, 1: good, 2: ""}
+
+
 def test_licences(spark):
     texts = [f"{prose(1, 30)}\nReleased under the MIT License.\n{prose(2, 30)}", "Licensed under CC BY-NC 4.0.", prose(3, 50), None, "", "You need a driving licence."]
     found = licence_scan.find_licences(_docs(spark, texts), licence_scan.train_licence_model()).collect()
