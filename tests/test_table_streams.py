@@ -93,3 +93,8 @@ def test_a_delivery_of_several_files_is_one_trigger(spark, tmp_path):
     runner.run_available(spark, writer)
     batches = sorted({b for _, b in rows})
     assert seen == {k: sorted(r for r in rows if r[1] == b) for k, b in enumerate(batches)} | ({len(batches): []} if len(batches) in seen else {})
+
+
+def test_complete_mode_spreads_the_state_of_all_windows(spark):
+    bars = spark.range(60_000)
+    assert streams._whole_state(bars) == 3 and streams._per_trigger(bars, 600, 50) == 1
