@@ -98,3 +98,17 @@ def test_a_delivery_of_several_files_is_one_trigger(spark, tmp_path):
 def test_complete_mode_spreads_the_state_of_all_windows(spark):
     bars = spark.range(60_000)
     assert streams._whole_state(bars) == 3 and streams._per_trigger(bars, 600, 50) == 1
+
+
+def test_deliveries_whose_rows_join_many_windows_are_split_over_cores(spark, tmp_path):
+    df = spark.range(3_000).selectExpr("id", "0L AS batch")
+    cores = spark.sparkContext.defaultParallelism
+    assert replay.stage_deliveries(df, f"{tmp_path}/plain").files_per_delivery == 1
+    assert replay.stage_deliveries(df, f"{tmp_path}/windows", fan_out=50).files_per_delivery == min(3, cores)
+
+
+def test_window_streams_share_out_a_delivery(spark, tables, monkeypatch):
+    asked, stage = [], replay.stage_deliveries
+    monkeypatch.setattr(replay, "stage_deliveries", lambda df, folder, fan_out=1: asked.append(fan_out) or stage(df, folder, fan_out=fan_out))
+    streams._calendar_query(spark, tables, "calendar")
+    assert asked == [50]
