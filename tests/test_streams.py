@@ -115,3 +115,18 @@ def test_large_triggers_are_shared_by_tasks(spark):
 def test_large_deliveries_are_split_over_files(spark, tmp_path):
     df = spark.range(120_000).selectExpr("id", "0L AS batch")
     assert replay.stage_deliveries(df, str(tmp_path)).files_per_delivery == 3
+
+
+def test_a_single_state_partition_has_one_group_and_no_shuffle(spark, tmp_path):
+    assert [signals.buckets_for(n) for n in (1, 2, 50)] == [1, signals.BUCKETS, 200]
+    df = spark.createDataFrame([(i, f"N{i % 30}", t, 1.0, t) for i, t in enumerate([1, 3, 2, 3] * 30)], TICKS)
+    staged = replay.stage_deliveries(df, str(tmp_path))
+    staged.release()
+    kept = signals.stream_drop_disorder(staged.stream(df.schema), buckets=signals.buckets_for(1))
+    writer = kept.writeStream.format("memory").queryName("one_group").option("checkpointLocation", f"{tmp_path}/ck")
+    query = runner._start(spark, lambda: writer.trigger(availableNow=True).start(), 1)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert "Exchange" not in query._jsq.explainInternal(False)
+    want = disorder.drop_disorder(df, ["name"], "tick", "batch")
+    assert sorted(r["bar_id"] for r in spark.table("one_group").collect()) == sorted(r["bar_id"] for r in want.collect())
