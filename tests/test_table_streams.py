@@ -112,3 +112,10 @@ def test_window_streams_share_out_a_delivery(spark, tables, monkeypatch):
     monkeypatch.setattr(replay, "stage_deliveries", lambda df, folder, fan_out=1: asked.append(fan_out) or stage(df, folder, fan_out=fan_out))
     streams._calendar_query(spark, tables, "calendar")
     assert asked == [50]
+
+
+def test_one_series_sorts_a_small_trigger_in_one_partition(spark, tables, monkeypatch):
+    given, run = {}, runner.run_available
+    monkeypatch.setattr(runner, "run_available", lambda *args, **options: given.update(options) or run(*args, **options))
+    streams.stream_rows_global_stateful(spark, tables)
+    assert given["partitions"] == 1
